@@ -95,5 +95,15 @@ def build_features(scaled: DataFrame, flat: list[str], keys: list[str] | None =
         framed.select(*keys, order, *carry, "_chunk", "_halo", *[exprs[n].alias(n) for n in names])
     )
     if drop_incomplete:
-        out = out.dropna(how="any", subset=[*keys, order, *carry, *names])
+        out = out.filter(complete(*keys, order, *carry, *names))
     return out
+
+
+def complete(*columns: str) -> Column:
+    """True when none of ``columns`` is NULL.
+
+    Written as one array predicate instead of a NULL test per column: with a hundred
+    window columns, per-column tests make the optimizer's constraint inference explode.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    return F.size(F.array_compact(values)) == F.lit(len(columns))

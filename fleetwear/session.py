@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join splitting,
 # broadcast conversion) and UTC timestamps.
 RECOMMENDED_CONF = {
+    # Feature plans project about a hundred aliased window columns; inferring constraints
+    # through that many aliases costs minutes of planning for no benefit.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,6 +38,11 @@ def build_session(master: str | None = None, app_name: str = "fleetwear", conf:
     return spark
 
 
+def prefer_fast_planning(spark: SparkSession) -> None:
+    """Turn off constraint inference, which stalls planning of the wide feature tables."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
