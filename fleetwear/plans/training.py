@@ -34,7 +34,8 @@ from fleetwear.operators.scaling import flat_sensor_list, flat_sensors as flat_s
 from fleetwear.operators.scaling import sensor_stddev as sensor_stddev_op
 from fleetwear.operators.split import SPLIT, holdout_split as holdout_split_op
 from fleetwear.operators.split import split_counts as split_counts_op
-from fleetwear.schema import MEASURES, RUL, feature_names, readings_schema
+from fleetwear.plans.history import CLEAN_RUN_HISTORIES_SQL
+from fleetwear.schema import MEASURES, RUL, SENSORS, feature_names, readings_schema
 from fleetwear.session import ensure_checkpoint_dir, prefer_fast_planning, work_dir
 from fleetwear.sources.bundle import ModelBundle, save_bundle
 from fleetwear.sources.tables import read_table
@@ -338,3 +339,79 @@ def training_run_summary(spark: SparkSession, folder: str, top_k: int = 10) -> D
         "top_features",
         F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("created_at"),
     )
+
+
+_LATERAL = ", ".join(f"('{c}', {c})" for c in MEASURES)
+_SENSOR_LATERAL = ", ".join(f"('{c}', {c})" for c in SENSORS)
+
+# DuckDB statements of the training-data queries (fleet 11), used by the tests as checks.
+TRAINING_ROWS_SQL = f"""
+SELECT unit, time, rul, {", ".join(MEASURES)} FROM (
+  SELECT *, max(time) OVER (PARTITION BY unit) - time AS rul FROM ({CLEAN_RUN_HISTORIES_SQL})
+) WHERE fleet_id = 11
+"""
+
+FIT_SCALER_SQL = f"""
+WITH long AS (SELECT column_name, v FROM ({TRAINING_ROWS_SQL}) CROSS JOIN LATERAL (VALUES {_LATERAL}) x(column_name, v)),
+s AS (SELECT column_name, avg(v) AS a, stddev_pop(v) AS sd, min(v) AS lo, max(v) AS hi FROM long GROUP BY column_name)
+SELECT column_name, CASE WHEN lo = hi THEN lo ELSE a END AS mean,
+       CASE WHEN lo IS NULL OR lo = hi THEN 1.0 ELSE sd END AS scale, lo AS min, hi AS max
+FROM s
+"""
+
+APPLY_SCALER_SQL = f"""
+WITH p AS ({FIT_SCALER_SQL})
+SELECT unit, time, rul,
+  {", ".join(f"({c} - (SELECT mean FROM p WHERE column_name = '{c}')) / (SELECT scale FROM p WHERE column_name = '{c}') AS {c}" for c in MEASURES)}
+FROM ({TRAINING_ROWS_SQL})
+"""
+
+SENSOR_STDDEV_SQL = f"""
+SELECT sensor, stddev_samp(v) AS stddev
+FROM ({APPLY_SCALER_SQL}) CROSS JOIN LATERAL (VALUES {_SENSOR_LATERAL}) x(sensor, v)
+GROUP BY sensor
+"""
+
+FLAT_SENSORS_SQL = f"SELECT sensor FROM ({SENSOR_STDDEV_SQL}) WHERE stddev IS NULL OR stddev < 0.001"
+
+_SCALED_LONG = f"""SELECT unit, time, sensor, v FROM ({APPLY_SCALER_SQL}) CROSS JOIN LATERAL (VALUES {_SENSOR_LATERAL}) x(sensor, v)"""
+
+ROLLING_PROFILE_SQL = f"""
+SELECT unit, time, sensor, v AS value,
+  CASE WHEN count(v) OVER w = 5 THEN avg(v) OVER w END AS roll_mean,
+  CASE WHEN count(v) OVER w = 5 THEN stddev_samp(v) OVER w END AS roll_std
+FROM ({_SCALED_LONG})
+WINDOW w AS (PARTITION BY unit, sensor ORDER BY time ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+TREND_FEATURES_SQL = f"""
+SELECT unit, time, sensor,
+  v - lag(v) OVER (PARTITION BY unit, sensor ORDER BY time) AS delta,
+  CASE WHEN count(v) OVER (PARTITION BY unit, sensor ORDER BY time ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) = 4
+       THEN (v - lag(v, 3) OVER (PARTITION BY unit, sensor ORDER BY time)) / 3 END AS slope
+FROM ({_SCALED_LONG})
+WHERE sensor NOT IN (SELECT sensor FROM ({FLAT_SENSORS_SQL}))
+"""
+
+FEATURE_ROWS_SQL = f"""
+SELECT unit, time FROM ({ROLLING_PROFILE_SQL}) GROUP BY unit, time HAVING count(roll_mean) = 21 AND count(roll_std) = 21
+INTERSECT
+SELECT unit, time FROM ({TREND_FEATURES_SQL}) GROUP BY unit, time
+  HAVING count(delta) = count(*) AND count(slope) = count(*)
+INTERSECT
+SELECT unit, time FROM ({APPLY_SCALER_SQL}) WHERE op1 IS NOT NULL AND op2 IS NOT NULL AND op3 IS NOT NULL
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT unit, time, CASE WHEN CAST(('0x' || substr(md5('42:' || unit || ':' || time), 1, 8)) AS BIGINT) < 0.2 * 4294967296
+                        THEN 'test' ELSE 'train' END AS split
+FROM ({FEATURE_ROWS_SQL})
+"""
+
+HOLDOUT_SPLIT_BY_UNIT_SQL = f"""
+SELECT unit, time, CASE WHEN CAST(('0x' || substr(md5('42:' || unit), 1, 8)) AS BIGINT) < 0.2 * 4294967296
+                        THEN 'test' ELSE 'train' END AS split
+FROM ({FEATURE_ROWS_SQL})
+"""
+
+SPLIT_COUNTS_SQL = f"SELECT split, count(*) AS rows FROM ({HOLDOUT_SPLIT_SQL}) GROUP BY split"
