@@ -164,10 +164,13 @@ def run_training(spark: SparkSession, input_folder: str, output_folder: str,
     holdout.write.mode("overwrite").parquet(f"{out}/holdout_predictions")
     holdout = spark.read.parquet(f"{out}/holdout_predictions")
 
-    counts = split_counts_op(split).groupBy().pivot(SPLIT, ["train", "test"]).agg(F.first("rows"))
-    metrics = regression_metrics(holdout, [], RUL, "predicted_rul", "_rows").crossJoin(counts).select(
-        F.coalesce(F.col("train"), F.lit(0)).cast("bigint").alias("n_train"),
-        F.coalesce(F.col("test"), F.lit(0)).cast("bigint").alias("n_test"),
+    sides = split.agg(
+        F.count(F.when(F.col(SPLIT) == "train", 1)).alias("n_train"),
+        F.count(F.when(F.col(SPLIT) == "test", 1)).alias("n_test"),
+    ).first()
+    metrics = regression_metrics(holdout, [], RUL, "predicted_rul", "_rows").select(
+        F.lit(sides["n_train"]).cast("bigint").alias("n_train"),
+        F.lit(sides["n_test"]).cast("bigint").alias("n_test"),
         "mae",
         "rmse",
         "r2",
@@ -321,18 +324,19 @@ def training_run_summary(spark: SparkSession, folder: str, top_k: int = 10) -> D
     worst_abs_error, top_features, created_at``.
     """
     result = trained(spark, folder)
-    metrics = result.table(spark, "metrics")
+    # Each part below is a single-row aggregate; the parts are combined on one constant key.
+    metrics = result.table(spark, "metrics").withColumn("_one", F.lit(1))
     errs = result.table(spark, "unit_errors")
     extremes = errs.agg(
         F.min(F.struct("abs_error", "unit")).alias("best"),
-        F.max(F.struct("abs_error", F.negative("unit").alias("neg_unit"), "unit")).alias("worst"),
-    )
+        F.max(F.struct("abs_error", "unit")).alias("worst"),
+    ).withColumn("_one", F.lit(1))
     top = (
         result.table(spark, "feature_importances")
         .agg(F.sort_array(F.collect_list(F.struct(F.negative("importance").alias("k"), "feature"))).alias("ranked"))
-        .select(F.slice(F.transform("ranked", lambda s: s["feature"]), 1, top_k).alias("top_features"))
+        .select(F.lit(1).alias("_one"), F.slice(F.transform("ranked", lambda s: s["feature"]), 1, top_k).alias("top_features"))
     )
-    return metrics.crossJoin(extremes).crossJoin(top).select(
+    return metrics.join(extremes, "_one").join(top, "_one").select(
         "n_train", "n_test", "mae", "rmse", "r2",
         F.col("best.unit").alias("best_unit"), F.col("best.abs_error").alias("best_abs_error"),
         F.col("worst.unit").alias("worst_unit"), F.col("worst.abs_error").alias("worst_abs_error"),
