@@ -73,12 +73,19 @@ def check_histories(raw: DataFrame) -> DataFrame:
     return raw
 
 
+def labelled_histories(raw: DataFrame) -> DataFrame:
+    """Cleaned histories of all fleets labelled with ``rul`` (keeps ``fleet_id``)."""
+    clean = clean_histories(check_histories(raw))
+    return labels.label_rul(clean.select("unit", "time", *MEASURES, "fleet_id"))
+
+
 def labelled_training_rows(raw: DataFrame, fleet_id: int | None) -> DataFrame:
     """Cleaned histories labelled with ``rul``, restricted to one fleet when given."""
-    clean = clean_histories(check_histories(raw))
-    rows = labels.label_rul(clean.select("unit", "time", *MEASURES, "fleet_id"))
-    if fleet_id is not None:
-        rows = rows.filter(F.col("fleet_id") == F.lit(fleet_id))
+    return for_fleet(labelled_histories(raw), fleet_id)
+
+
+def for_fleet(labelled: DataFrame, fleet_id: int | None) -> DataFrame:
+    rows = labelled if fleet_id is None else labelled.filter(F.col("fleet_id") == F.lit(fleet_id))
     return rows.select("unit", "time", RUL, *MEASURES)
 
 
@@ -97,6 +104,7 @@ class TrainingData:
 
 
 _DATA: dict[tuple, TrainingData] = {}
+_LABELLED: dict[tuple, DataFrame] = {}
 _RUNS: dict[tuple, "TrainingResult"] = {}
 _LOCK = threading.Lock()
 
@@ -117,7 +125,7 @@ def prepare_training_data(spark: SparkSession, folder: str, fleet_id: int | None
             return _DATA[key]
     ensure_checkpoint_dir(spark)
     prefer_fast_planning(spark)
-    rows = labelled_training_rows(read_table(spark, folder, "run_histories"), fleet_id).checkpoint(eager=True)
+    rows = for_fleet(labelled_session_histories(spark, folder), fleet_id).checkpoint(eager=True)
     stats = fit_scaler_op(rows).checkpoint(eager=True)
     scaler = Scaler.from_frame(stats)
     scaled = apply_scaler_op(rows, scaler)
@@ -130,6 +138,19 @@ def prepare_training_data(spark: SparkSession, folder: str, fleet_id: int | None
     return data
 
 
+def labelled_session_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled histories of all fleets, checkpointed once per session and input folder."""
+    key = _session_key(spark, folder)
+    with _LOCK:
+        if key in _LABELLED:
+            return _LABELLED[key]
+    ensure_checkpoint_dir(spark)
+    labelled = labelled_histories(read_table(spark, folder, "run_histories")).checkpoint(eager=True)
+    with _LOCK:
+        _LABELLED[key] = labelled
+    return labelled
+
+
 @dataclass
 class TrainingResult:
     """Where a training run wrote its artefacts."""
@@ -284,10 +305,10 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleets_with_training_rows(spark: SparkSession, folder: str) -> list[int]:
-    """Fleet ids present in the cleaned histories (the fleets table holds a handful)."""
-    fleets = read_table(spark, folder, "fleets").select("fleet_id")
-    present = clean_histories(read_table(spark, folder, "run_histories")).select("fleet_id").distinct()
-    return sorted(r["fleet_id"] for r in present.join(fleets, "fleet_id").collect())
+    """Fleets present in the labelled histories that have feature rows (a handful of ids)."""
+    present = labelled_session_histories(spark, folder).select("fleet_id").distinct()
+    candidates = sorted(r["fleet_id"] for r in present.collect() if r["fleet_id"] is not None)
+    return [f for f in candidates if prepare_training_data(spark, folder, f).features.limit(1).count() > 0]
 
 
 def train_fleet_models(spark: SparkSession, folder: str, spec: TrainingSpec = TrainingSpec()) -> DataFrame:

@@ -179,3 +179,44 @@ def test_density_matches_direct_sum(spark):
         want = sum(math.exp(-0.5 * ((x - v) / b) ** 2) for v in vals) / math.sqrt(2 * math.pi) / (n * b)
         assert got[i]["x"] == pytest.approx(x) and got[i]["density"] == pytest.approx(want)
     assert len(got) == 200
+
+
+def test_text_files_round_trip(spark, tmp_path):
+    from fleetwear.sources.text import parse_label_lines, parse_reading_lines, quarantine_reading_lines, read_text_lines
+
+    # Invented readings lines for the test: tabs, repeated and trailing spaces, a blank line,
+    # a short row, a non-numeric token, carriage returns and negative zero.
+    values = " ".join(str(float(i)) for i in range(24))
+    lines = [
+        f"1\t1  {values}  ",
+        "",
+        f"  1 2 {values}\r",
+        "1 3 0.5 -0.0000",
+        "1 4 n/a 2.0",
+        "   ",
+    ]
+    readings = tmp_path / "test_a.txt"
+    readings.write_text("\n".join(lines) + "\n")
+    labels = tmp_path / "rul_a.txt"
+    labels.write_text("54 \n184 \n  21 \t\n7")
+    raw = read_text_lines(spark, str(readings)).withColumnRenamed("file", "batch_id")
+    parsed = {r["time"]: r for r in parse_reading_lines(raw).collect()}
+    assert sorted(parsed) == [1, 2, 3]
+    assert parsed[1]["s21"] == 23.0 and parsed[2]["op1"] == 0.0 and parsed[2]["s21"] == 23.0
+    assert parsed[3]["op1"] == 0.5 and parsed[3]["op2"] == 0.0 and str(parsed[3]["op2"]) == "0.0"
+    assert parsed[3]["op3"] is None and parsed[3]["s21"] is None
+    bad = quarantine_reading_lines(raw).collect()
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(5, "not_numeric")]
+    got = parse_label_lines(read_text_lines(spark, str(labels)).withColumnRenamed("file", "batch_id")).collect()
+    assert [(r["unit"], r["final_rul"]) for r in sorted(got, key=lambda r: r["unit"])] == [(1, 54), (2, 184), (3, 21), (4, 7)]
+
+
+def test_predictions_csv_round_trip(spark, tmp_path):
+    from fleetwear.plans.scoring import read_predictions_csv
+    from fleetwear.sources.sinks import write_partitions
+
+    rows = [(7, 1, 5, 182.11), (7, 1, 6, 1.0 / 3.0), (8, 2, 5, 0.0)]
+    df = spark.createDataFrame(rows, "batch_id bigint, unit bigint, time bigint, predicted_rul double")
+    write_partitions(df.select("unit", "time", "predicted_rul", "batch_id"), str(tmp_path / "p"), ["batch_id"], fmt="csv", header=True)
+    back = read_predictions_csv(spark, str(tmp_path / "p"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
