@@ -29,7 +29,9 @@ class ForestParams:
     max_bins: int = 32
     feature_subset: str = "onethird"
     seed: int = 42
-    partitions: int = 8
+    # Partitions of the training layout; None takes spark.sql.shuffle.partitions. A fixed
+    # count with rows sorted by key makes a rerun on the same input grow the same trees.
+    partitions: int | None = None
     min_instances_per_node: int = 1
     max_memory_mb: int = 512
 
@@ -42,9 +44,10 @@ def assemble(df: DataFrame, features: list[str], output: str = VECTOR) -> DataFr
 def train_forest(train: DataFrame, features: list[str], label: str, keys: list[str],
                  params: ForestParams = ForestParams()) -> RandomForestRegressionModel:
     """Fit the forest on ``train`` (keys, label and feature columns)."""
+    partitions = params.partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     layout = (
         train.select(*keys, label, *features)
-        .repartition(params.partitions, *keys)
+        .repartition(partitions, *keys)
         .sortWithinPartitions(*keys)
     )
     data = assemble(layout, features).select(*keys, F.col(label).cast("double").alias(label), VECTOR)

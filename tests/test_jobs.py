@@ -109,3 +109,11 @@ def test_streams_equal_batch(spark, data_root):
     folder = f"{data_root}/odd"
     assert same_rows(ingest.stream_run_history_ingest(spark, folder), history.cleaned(spark, folder))
     assert same_rows(stream_scoring.stream_service_scoring(spark, folder), scoring.score_service_files(spark, folder))
+
+
+def test_retraining_gives_the_same_model(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    a = training.run_training(spark, folder, tempfile.mkdtemp(prefix="run-"))
+    b = training.run_training(spark, folder, tempfile.mkdtemp(prefix="run-"))
+    assert same_rows(a.table(spark, "holdout_predictions"), b.table(spark, "holdout_predictions"))
+    assert same_rows(a.table(spark, "feature_importances"), b.table(spark, "feature_importances"))
