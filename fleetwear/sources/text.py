@@ -11,9 +11,10 @@ evaluated in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwear.operators.joins import join_small
 from fleetwear.functions import DECIMAL_PATTERN, INTEGER_PATTERN, positive_zero, tokens, trimmed
 from fleetwear.schema import MEASURES, READING_COLUMNS
 
@@ -98,13 +99,24 @@ def parse_label_lines(lines: DataFrame, group: str = "batch_id") -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: list[str] | str, id_column: str = "file") -> DataFrame:
     """Raw lines of text files as ``file, line_no, line`` (line numbers from 1).
 
-    Each file is read whole so that its line numbers are exact; a delivery file is one
-    bounded unit of work. Line ends are ``\\n``; a trailing ``\\r`` stays in the line and is
-    removed by the parsers' trimming.
+    Files are read in parallel splits. Each row keeps the start offset of its file block and
+    its position in the read order; a small table with one row per block (its line count)
+    gives every block the number of lines before it in the file, so line numbers are exact
+    without reading any file in one task. Line ends are ``\\n``, ``\\r\\n`` or ``\\r``.
     """
-    raw = spark.read.text(paths if isinstance(paths, list) else [paths], wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return raw.select(
-        F.input_file_name().alias(id_column),
-        F.posexplode(F.split(body, "\n")).alias("_pos", "line"),
-    ).select(id_column, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = spark.read.text(paths if isinstance(paths, list) else [paths])
+    rows = raw.select(
+        F.col("_metadata.file_path").alias(id_column),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    ).checkpoint(eager=True)
+    blocks = rows.groupBy(id_column, "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.partitionBy(id_column).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = join_small(rows, blocks.select(id_column, "_block", "_offset", "_first"), [id_column, "_block"])
+    return numbered.select(
+        id_column,
+        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )

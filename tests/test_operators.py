@@ -220,3 +220,19 @@ def test_predictions_csv_round_trip(spark, tmp_path):
     write_partitions(df.select("unit", "time", "predicted_rul", "batch_id"), str(tmp_path / "p"), ["batch_id"], fmt="csv", header=True)
     back = read_predictions_csv(spark, str(tmp_path / "p"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    from fleetwear.sources.text import read_text_lines
+
+    path = tmp_path / "many.txt"
+    path.write_text("".join(f"{i} {'x' * (i % 17)}\n" for i in range(1, 3001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = read_text_lines(spark, str(path))
+        got = [(r["line_no"], r["line"]) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 3000
+    assert all(int(line.split()[0]) == n for n, line in got)
