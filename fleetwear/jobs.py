@@ -1,5 +1,6 @@
 """Command-line entry points for the whole jobs (usable with spark-submit).
 
+    python -m fleetwear.jobs clean    --input TABLES --output CLEAN
     python -m fleetwear.jobs train    --input TABLES --output OUT [--fleet 11] [--split-by row|unit]
     python -m fleetwear.jobs intake   --input TABLES --output OUT
     python -m fleetwear.jobs score    --input TABLES --model OUT/model --output PRED
@@ -20,6 +21,9 @@ from fleetwear.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fleetwear.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
+    clean = sub.add_parser("clean")
+    clean.add_argument("--input", required=True)
+    clean.add_argument("--output", required=True)
     train = sub.add_parser("train")
     train.add_argument("--input", required=True)
     train.add_argument("--output", required=True)
@@ -43,7 +47,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.job == "train":
+    if args.job == "clean":
+        from fleetwear.plans.history import run_clean
+
+        print(run_clean(spark, args.input, args.output).count())
+    elif args.job == "train":
         from fleetwear.plans.training import TrainingSpec, run_training
 
         result = run_training(spark, args.input, args.output, TrainingSpec(fleet_id=args.fleet, split_by=args.split_by))

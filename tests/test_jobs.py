@@ -117,3 +117,24 @@ def test_retraining_gives_the_same_model(spark, data_root):
     b = training.run_training(spark, folder, tempfile.mkdtemp(prefix="run-"))
     assert same_rows(a.table(spark, "holdout_predictions"), b.table(spark, "holdout_predictions"))
     assert same_rows(a.table(spark, "feature_importances"), b.table(spark, "feature_importances"))
+
+
+def test_evaluation_job_overwrites_or_keeps_tables(spark, folder):
+    from fleetwear.plans import evaluation
+
+    out = tempfile.mkdtemp(prefix="run-")
+    metrics = evaluation.run_evaluation(spark, folder, out)
+    assert same_rows(metrics, evaluation.evaluate_service_predictions(spark, folder))
+    for name in ("service_prediction_errors", "unit_error_summary", "representative_units", "unit_timelines",
+                 "true_vs_predicted", "residual_histogram", "residual_density", "model_run_summary"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0
+    spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(f"{out}/residual_density")
+    evaluation.run_evaluation(spark, folder, out, skip_existing=True)
+    assert spark.read.parquet(f"{out}/residual_density").columns == ["x"]
+    evaluation.run_evaluation(spark, folder, out)
+    assert "density" in spark.read.parquet(f"{out}/residual_density").columns
+
+
+def test_clean_job_writes_the_table(spark, folder):
+    out = tempfile.mkdtemp(prefix="run-") + "/clean"
+    assert same_rows(history.run_clean(spark, folder, out), history.cleaned(spark, folder))
