@@ -101,7 +101,7 @@ def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: in
     return curated(spark, store)
 
 
-def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 90, buckets: int = 16) -> DataFrame:
+def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 180, buckets: int = 16) -> DataFrame:
     """Merge the run histories of ``folder`` into a fresh curated table and return it."""
     import uuid
 

@@ -138,3 +138,41 @@ def test_evaluation_job_overwrites_or_keeps_tables(spark, folder):
 def test_clean_job_writes_the_table(spark, folder):
     out = tempfile.mkdtemp(prefix="run-") + "/clean"
     assert same_rows(history.run_clean(spark, folder, out), history.cleaned(spark, folder))
+
+
+def test_fleet_models_laws(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    out = training.train_fleet_models(spark, folder).collect()
+    assert out
+    for row in out:
+        data = training.prepare_training_data(spark, folder, row["fleet_id"])
+        assert row["n_train"] + row["n_test"] == data.features.count()
+        assert row["n_features"] == len(data.feature_names) == 3 + 2 * 21 + 3 * (21 - len(data.flat))
+        holdout = training.trained(spark, folder, training.TrainingSpec(fleet_id=row["fleet_id"])).table(
+            spark, "holdout_predictions"
+        )
+        split = training.holdout_split(spark, folder, fleet_id=row["fleet_id"])
+        mean = data.features.join(split.filter("split = 'train'"), ["unit", "time"]).agg(F.avg("rul")).first()[0]
+        baseline = holdout.agg(F.avg(F.abs(F.col("rul") - F.lit(mean)))).first()[0]
+        assert row["mae"] < baseline
+
+
+def test_training_summary_is_consistent(spark, folder):
+    s = training.training_run_summary(spark, folder).first()
+    m = training.train_rul_model(spark, folder).first()
+    assert (s["mae"], s["n_test"]) == (m["mae"], m["n_test"])
+    assert len(s["top_features"]) == 10 and s["best_abs_error"] <= s["worst_abs_error"]
+    imp = training.feature_importances(spark, folder).orderBy(F.desc("importance"), "feature").limit(10)
+    assert s["top_features"] == [r["feature"] for r in imp.collect()]
+
+
+def test_diagnostics_bundle(spark, folder):
+    from fleetwear.plans import evaluation
+
+    diag = {r["model_id"]: r for r in evaluation.scoring_diagnostics(spark, folder).collect()}
+    metrics = {r["model_id"]: r["rows"] for r in evaluation.evaluate_service_predictions(spark, folder).collect()}
+    for model, rows in metrics.items():
+        d = diag[model]
+        assert sum(b["count"] for b in d["histogram"]) == rows and len(d["histogram"]) == 30
+        assert len(d["density"]) == 200 and all(p["density"] >= 0 for p in d["density"])
+        assert len(d["top_features"]) == 10
