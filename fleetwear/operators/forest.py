@@ -26,7 +26,7 @@ class ForestParams:
 
     num_trees: int = 100
     max_depth: int = 8
-    max_bins: int = 32
+    max_bins: int = 16
     feature_subset: str = "onethird"
     seed: int = 42
     # Partitions of the training layout; None takes spark.sql.shuffle.partitions. A fixed
