@@ -197,17 +197,17 @@ def run_training(spark: SparkSession, input_folder: str, output_folder: str,
         "r2",
     )
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    baseline = train.agg(F.avg(RUL).alias("m"), F.min(RUL).alias("lo"), F.max(RUL).alias("hi")).first()
+    train_stats = train.agg(F.avg(RUL).alias("m"), F.min(RUL).alias("lo"), F.max(RUL).alias("hi")).first()
 
     unit_errors = holdout.groupBy("unit").agg(F.avg("abs_error").alias("abs_error"), F.count(F.lit(1)).alias("rows"))
     unit_errors.write.mode("overwrite").parquet(f"{out}/unit_errors")
     weights = forest_ops.importances(spark, model, data.feature_names)
     weights.write.mode("overwrite").parquet(f"{out}/feature_importances")
     data.scaler_stats.write.mode("overwrite").parquet(f"{out}/scaler")
-    bundle = ModelBundle(data.scaler, data.flat, data.feature_names, model, baseline["lo"], baseline["hi"])
+    bundle = ModelBundle(data.scaler, data.flat, data.feature_names, model, train_stats["lo"], train_stats["hi"])
     save_bundle(spark, bundle, f"{out}/model", {
         "fleet_id": spec.fleet_id, "seed": spec.seed, "split_by": spec.split_by,
-        "test_fraction": spec.test_fraction, "train_mean_rul": baseline["m"],
+        "test_fraction": spec.test_fraction, "train_mean_rul": train_stats["m"],
         "created_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
     })
     return TrainingResult(out, spec)
