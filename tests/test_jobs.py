@@ -176,3 +176,11 @@ def test_diagnostics_bundle(spark, folder):
         assert sum(b["count"] for b in d["histogram"]) == rows and len(d["histogram"]) == 30
         assert len(d["density"]) == 200 and all(p["density"] >= 0 for p in d["density"])
         assert len(d["top_features"]) == 10
+
+
+def test_scoring_features_follow_the_bundle_layout(spark, folder):
+    feats = scoring.service_features(spark, folder)
+    bundle = scoring.model_for(spark, folder)
+    assert feats.columns == ["batch_id", "unit", "time", *bundle.features]
+    assert feats.groupBy("batch_id", "unit", "time").count().filter("count > 1").count() == 0
+    assert feats.agg(F.min("time")).first()[0] >= 5
