@@ -120,3 +120,18 @@ def read_text_lines(spark: SparkSession, paths: list[str] | str, id_column: str
         (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def read_readings_file(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
+    """Typed readings and quarantined lines of headerless readings files.
+
+    Returns ``(readings, quarantine)``: ``file, line_no, unit, time, op1..s21`` and
+    ``file, line_no, line, reason``.
+    """
+    lines = read_text_lines(spark, paths)
+    return parse_reading_lines(lines, ["file", "line_no"]), quarantine_reading_lines(lines, ["file", "line_no"])
+
+
+def read_label_file(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Final remaining-life labels of label files: ``file, unit, final_rul`` (unit = line number)."""
+    return parse_label_lines(read_text_lines(spark, paths), group="file")

@@ -236,3 +236,18 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 3000
     assert all(int(line.split()[0]) == n for n, line in got)
+
+
+def test_file_readers_and_unit_filter(spark, tmp_path):
+    from fleetwear.operators.selection import filter_units
+    from fleetwear.sources.text import read_label_file, read_readings_file
+
+    values = " ".join("1.5" for _ in range(24))
+    (tmp_path / "r.txt").write_text(f"1 1 {values}\n2 1 {values}  \nbad line\n")
+    (tmp_path / "l.txt").write_text("12 \n9\n")
+    readings, quarantine = read_readings_file(spark, str(tmp_path / "r.txt"))
+    assert readings.count() == 2 and [r["reason"] for r in quarantine.collect()] == ["not_numeric"]
+    assert sorted((r["unit"], r["final_rul"]) for r in read_label_file(spark, str(tmp_path / "l.txt")).collect()) == [(1, 12), (2, 9)]
+    ids = spark.createDataFrame([(2,), (2,), (5,)], "id bigint")
+    assert [r["unit"] for r in filter_units(readings, ids).collect()] == [2]
+    assert [r["unit"] for r in filter_units(readings, [1]).collect()] == [1]
