@@ -33,7 +33,7 @@ class ForestParams:
     # count with rows sorted by key makes a rerun on the same input grow the same trees.
     partitions: int | None = None
     min_instances_per_node: int = 1
-    max_memory_mb: int = 512
+    max_memory_mb: int = 256
 
 
 def assemble(df: DataFrame, features: list[str], output: str = VECTOR) -> DataFrame:
