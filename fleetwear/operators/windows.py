@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 HALO = "_halo"
 
-# Cycles per chunk. Engines with shorter histories form a single chunk and get no halo.
-DEFAULT_CHUNK_CYCLES = 16384
+# Cycles per chunk: a window task holds at most this many rows of one engine, and the halo step
+# handles four narrow rows per chunk. Engines with shorter histories form a single chunk.
+DEFAULT_CHUNK_CYCLES = 1 << 18
 
 
 class ChunkedWindow:
@@ -57,13 +58,20 @@ class ChunkedWindow:
         if self.lookback == 0:
             return own
         tails = self.tails(df)
+        # Halo targets are found on the key columns of the tails only; the values are joined
+        # back on (key, order). The one step that orders all tails of an engine thus handles
+        # a few narrow rows per chunk, however long the history.
+        tail_keys = tails.select(*self.keys, self.order, CHUNK)
         by_key = Window.partitionBy(*self.keys).orderBy(self.order)
         upcoming = F.array(*[F.lead(CHUNK, j).over(by_key) for j in range(1, self.lookback + 1)])
         targets = F.array_distinct(F.filter(upcoming, lambda c: c.isNotNull() & (c != F.col(CHUNK))))
+        halo_keys = tail_keys.withColumn("_targets", targets).select(
+            *self.keys, self.order, F.explode("_targets").alias("_target")
+        )
         halo = (
-            tails.withColumn("_targets", targets)
-            .withColumn(CHUNK, F.explode("_targets"))
-            .drop("_targets")
+            tails.join(halo_keys, [*self.keys, self.order])
+            .withColumn(CHUNK, F.col("_target"))
+            .drop("_target")
             .withColumn(HALO, F.lit(True))
         )
         return own.unionByName(halo)
