@@ -251,3 +251,35 @@ def test_file_readers_and_unit_filter(spark, tmp_path):
     ids = spark.createDataFrame([(2,), (2,), (5,)], "id bigint")
     assert [r["unit"] for r in filter_units(readings, ids).collect()] == [2]
     assert [r["unit"] for r in filter_units(readings, [1]).collect()] == [1]
+
+
+def test_approx_density_falls_back_to_exact_when_bound_fails(spark):
+    rng = random.Random(11)
+    rows = [(1, rng.gauss(0, 1)) for _ in range(300)] + [(2, rng.uniform(-50, 50)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "m int, residual double")
+    exact = {(r["m"], r["point"]): r["density"] for r in distribution.kernel_density(df, ["m"]).collect()}
+    # Four nodes per group make the error bound fail, so every group must take the exact path.
+    coarse = {(r["m"], r["point"]): r["density"] for r in distribution.approx_kernel_density(df, ["m"], max_nodes=4).collect()}
+    assert coarse.keys() == exact.keys()
+    assert all(coarse[k] == pytest.approx(exact[k], rel=1e-12, abs=1e-15) for k in exact)
+    fine = {(r["m"], r["point"]): r["density"] for r in distribution.approx_kernel_density(df, ["m"]).collect()}
+    for m in (1, 2):
+        peak = max(v for (g, _), v in exact.items() if g == m)
+        assert max(abs(fine[k] - exact[k]) for k in exact if k[0] == m) <= 0.01 * peak
+
+
+def test_join_small_falls_back_beyond_the_bound(spark):
+    from fleetwear.operators.joins import join_small
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        broadcast = join_small(big, small, ["k"])
+        shuffled = join_small(big, small, ["k"], max_rows=5)
+        assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(tuple(r) for r in broadcast.collect()) == sorted(tuple(r) for r in shuffled.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
