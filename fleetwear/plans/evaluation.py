@@ -286,6 +286,20 @@ def run_evaluation(spark: SparkSession, input_folder: str, output_folder: str, s
         "residual_histogram": histogram(errors, ["model_id"], "residual"),
         "residual_density": kernel_density(errors, ["model_id"], "residual"),
         "model_run_summary": run_summaries(errors, weights),
+        "label_range": label_ranges(errors),
+        "batch_metrics": regression_metrics(errors, ["model_id", "batch_id"], "true_rul", "predicted_rul"),
+        "fleet_metrics": regression_metrics(
+            join_small(errors, read_table(spark, input_folder, "batches").select("batch_id", "fleet_id"), ["batch_id"]),
+            ["model_id", "fleet_id"], "true_rul", "predicted_rul",
+        ),
+        "final_cycle_metrics": regression_metrics(
+            errors.join(
+                last_cycles(read_table(spark, input_folder, "rul_predictions"), intake.parse_label_lines(spark, input_folder))
+                .select(*PRED_KEYS),
+                PRED_KEYS, "left_semi",
+            ),
+            ["model_id"], "true_rul", "predicted_rul", "units",
+        ),
         "metrics": model_metrics(errors),
     }
     for name, df in tables.items():

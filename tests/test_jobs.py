@@ -126,8 +126,11 @@ def test_evaluation_job_overwrites_or_keeps_tables(spark, folder):
     metrics = evaluation.run_evaluation(spark, folder, out)
     assert same_rows(metrics, evaluation.evaluate_service_predictions(spark, folder))
     for name in ("service_prediction_errors", "unit_error_summary", "representative_units", "unit_timelines",
-                 "true_vs_predicted", "residual_histogram", "residual_density", "model_run_summary"):
+                 "true_vs_predicted", "residual_histogram", "residual_density", "model_run_summary",
+                 "label_range", "batch_metrics", "fleet_metrics", "final_cycle_metrics"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+    assert same_rows(spark.read.parquet(f"{out}/final_cycle_metrics"), evaluation.final_cycle_metrics(spark, folder))
+    assert same_rows(spark.read.parquet(f"{out}/fleet_metrics"), evaluation.fleet_metrics(spark, folder))
     spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(f"{out}/residual_density")
     evaluation.run_evaluation(spark, folder, out, skip_existing=True)
     assert spark.read.parquet(f"{out}/residual_density").columns == ["x"]
