@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VECTOR = "features"
+ROWS_PER_PARTITION = 5000
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,9 @@ class ForestParams:
     max_bins: int = 16
     feature_subset: str = "onethird"
     seed: int = 42
-    # Partitions of the training layout; None takes spark.sql.shuffle.partitions. A fixed
-    # count with rows sorted by key makes a rerun on the same input grow the same trees.
+    # Partitions of the training layout; None sizes it from the row count (ROWS_PER_PARTITION
+    # each, at most the default parallelism). A count fixed by the input, with rows sorted by
+    # key, makes a rerun on the same input and cluster grow the same trees.
     partitions: int | None = None
     min_instances_per_node: int = 1
     max_memory_mb: int = 256
@@ -44,7 +46,10 @@ def assemble(df: DataFrame, features: list[str], output: str = VECTOR) -> DataFr
 def train_forest(train: DataFrame, features: list[str], label: str, keys: list[str],
                  params: ForestParams = ForestParams()) -> RandomForestRegressionModel:
     """Fit the forest on ``train`` (keys, label and feature columns)."""
-    partitions = params.partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = params.partitions
+    if not partitions:
+        cap = max(1, train.sparkSession.sparkContext.defaultParallelism)
+        partitions = max(1, min(cap, -(-train.count() // ROWS_PER_PARTITION)))
     layout = (
         train.select(*keys, label, *features)
         .repartition(partitions, *keys)
