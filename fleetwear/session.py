@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join splitting,
 # broadcast conversion) and UTC timestamps.
@@ -87,3 +87,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job (never reused, never cleared)."""
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh run folder and read it back.
+
+    Later steps start from the written files: they survive lost executors, keep lineage short
+    and read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
