@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwear.llm.texts import filled, read_table, word_count
+from fleetwear.llm.texts import filled, read_table, rows_where, word_count
 from fleetwear.operators.joins import join_small
 from fleetwear.session import stage_table
 
@@ -149,7 +149,9 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
     emptied = (F.size("removed") > 0) & (word_count(F.col("text")) == 0)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "bigint"))}
     columns = [new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
-    return cut.filter(~emptied).select(*columns)
+    return rows_where(cut.select(emptied.alias("_emptied"), F.struct(*columns).alias("row")), ~F.col("_emptied"), "row").select(
+        "row.*"
+    )
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwear.llm.texts import filled, read_table, words_of
+from fleetwear.llm.texts import filled, read_table, rows_where, words_of
 from fleetwear.operators.joins import join_small
 from fleetwear.session import stage_table
 
@@ -154,7 +154,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     failures = measure(docs.select("text", "source"), F.col("text"), rules)
     verdicts = host_verdicts(failures.select(F.col("row.source").alias("host"), "base_failed"), rules)
     bad = verdicts.filter("host_rejected").select("host")
-    passed = measure(docs, F.col("text"), rules).filter(~F.col("base_failed"))
+    passed = rows_where(measure(docs, F.col("text"), rules), ~F.col("base_failed"), "row")
     return join_small(passed.withColumn("host", F.col("row.source")), bad, "host", "left_anti").select("row.*")
 
 

@@ -28,3 +28,14 @@ def words_of(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text."""
     return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
+
+
+def rows_where(df: DataFrame, condition: Column, row: str) -> DataFrame:
+    """The column ``row`` where a costly condition holds.
+
+    A plain filter would be pushed below the steps that compute its condition, and those would
+    then run many times per row. Rows without the condition become null first, which keeps the
+    filter in place.
+    """
+    kept = df.select(F.explode_outer(F.array(F.when(condition, F.col(row)))).alias(row))
+    return kept.filter(F.col(row).isNotNull())
