@@ -76,12 +76,12 @@ def _copied_lines(lines: DataFrame, backwards: bool, min_words: int) -> DataFram
     for name, column in steps:
         runs = runs.withColumn(name, column)
     # A run of n lines is named by the two overlapping classes that cover it.
-    along = Window.partitionBy(*STRETCH).orderBy(order)
-    name = F.lit(None).cast("bigint")
-    for n in range(min_words, 0, -1):
-        size = 1 << (n.bit_length() - 1)
-        second = F.lead(f"_class{size}", n - size).over(along) if n > size else F.col(f"_class{size}")
-        name = F.when(F.col("_length") == n, F.xxhash64(F.lit(n), F.col(f"_class{size}"), second)).otherwise(name)
+    classes = F.array(*[F.col(name) for name, _ in steps])
+    reach = Window.partitionBy(*STRETCH).orderBy("_offset").rangeBetween(0, min_words - 1)
+    runs = runs.withColumn("_ahead", F.collect_list(classes).over(reach))
+    level = F.length(F.bin("_length")) - 1
+    second = F.col("_length") - F.call_function("shiftleft", F.lit(1), level)
+    name = F.xxhash64("_length", F.get(F.get("_ahead", F.lit(0)), level), F.get(F.get("_ahead", second), level))
     place = F.struct("doc_id", "text_hash", "rank")
     runs = runs.withColumn("_run", name).filter(F.col("_total") >= min_words)
     runs = runs.select(*DOC, "rank", F.col("_length").alias("length"), F.col("_run").alias("run"), place.alias("place"))
