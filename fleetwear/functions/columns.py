@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 WHITESPACE_CHARS = " \t\r\n\f\u000b"
 _WS_CLASS = r"[ \t\r\n\f\x0B]"
 
+# Patterns end with \z: in Java, $ also matches before a final line separator such as U+0085.
 # A plain decimal token: optional sign, digits, optional fraction; no exponent, no NaN.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer token: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def trimmed(c: Column | str) -> Column:

@@ -27,12 +27,12 @@ class ForestParams:
 
     num_trees: int = 100
     max_depth: int = 8
-    max_bins: int = 16
-    feature_subset: str = "onethird"
+    max_bins: int = 32
+    feature_subset: str = "all"
     seed: int = 42
     # Partitions of the training layout; None sizes it from the row count (ROWS_PER_PARTITION
-    # each, at most the default parallelism). A count fixed by the input, with rows sorted by
-    # key, makes a rerun on the same input and cluster grow the same trees.
+    # each). A count fixed by the input, with rows sorted by key, makes a rerun on the same input
+    # grow the same trees on any cluster.
     partitions: int | None = None
     min_instances_per_node: int = 1
     max_memory_mb: int = 256
@@ -48,8 +48,7 @@ def train_forest(train: DataFrame, features: list[str], label: str, keys: list[s
     """Fit the forest on ``train`` (keys, label and feature columns)."""
     partitions = params.partitions
     if not partitions:
-        cap = max(1, train.sparkSession.sparkContext.defaultParallelism)
-        partitions = max(1, min(cap, -(-train.count() // ROWS_PER_PARTITION)))
+        partitions = max(1, -(-train.count() // ROWS_PER_PARTITION))
     layout = (
         train.select(*keys, label, *features)
         .repartition(partitions, *keys)

@@ -79,29 +79,34 @@ def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: in
               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge run histories into ``store`` in arrival slices of ``slice_days`` of ``logged_at``.
 
-    Merged slices are recorded in ``<store>_slices``; a restart skips them, and merging a
-    recorded slice again would change nothing. Returns the curated table.
+    Merged slices are recorded in ``<store>_slices`` with the number and a checksum of their
+    rows. A later run skips a slice only while its rows are the recorded ones; a slice that has
+    received rows since is merged again, which changes nothing for the rows merged before.
+    Returns the curated table.
     """
     raw = read_table(spark, input_folder, "run_histories")
     width = slice_days * DAY_MICROS
     slice_id = F.floor(F.unix_micros("logged_at") / F.lit(width)).cast("bigint")
-    ids = sorted(r[0] for r in raw.select(slice_id.alias("s")).distinct().collect())
+    checksum = F.sum(F.pmod(F.xxhash64(*HISTORY_COLUMNS), F.lit(1 << 31)))
+    found = raw.groupBy(slice_id.alias("s")).agg(F.count(F.lit(1)), checksum).collect()
     ledger = f"{store.rstrip('/')}_slices"
     done_df = _read_store(spark, ledger)
-    done = set() if done_df is None else {r[0] for r in done_df.select("slice_id").collect()}
-    for sid in ids:
-        if sid in done:
+    done = set() if done_df is None else {tuple(r) for r in done_df.select("slice_id", "n_rows", "checksum").collect()}
+    for sid, n_rows, total in sorted(tuple(r) for r in found):
+        if (sid, n_rows, total) in done:
             continue
         lo = F.timestamp_micros(F.lit(sid * width))
         hi = F.timestamp_micros(F.lit((sid + 1) * width))
         rows = raw.filter((F.col("logged_at") >= lo) & (F.col("logged_at") < hi))
         merge_rows(spark, store, normalize_history(rows), buckets)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame([(int(sid), stamp)], "slice_id bigint, merged_at timestamp").write.mode("append").parquet(ledger)
+        spark.createDataFrame(
+            [(sid, stamp, n_rows, total)], "slice_id bigint, merged_at timestamp, n_rows bigint, checksum bigint"
+        ).write.mode("append").parquet(ledger)
     return curated(spark, store)
 
 
-def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 180, buckets: int = 16) -> DataFrame:
+def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 30, buckets: int = 16) -> DataFrame:
     """Merge the run histories of ``folder`` into a fresh curated table and return it."""
     import uuid
 

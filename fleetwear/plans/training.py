@@ -306,7 +306,8 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleets_with_training_rows(spark: SparkSession, folder: str) -> list[int]:
     """Fleets present in the labelled histories that have feature rows (a handful of ids)."""
-    present = labelled_session_histories(spark, folder).select("fleet_id").distinct()
+    known = read_table(spark, folder, "fleets").select("fleet_id")
+    present = labelled_session_histories(spark, folder).join(known, "fleet_id", "left_semi").select("fleet_id").distinct()
     candidates = sorted(r["fleet_id"] for r in present.collect() if r["fleet_id"] is not None)
     return [f for f in candidates if prepare_training_data(spark, folder, f).features.limit(1).count() > 0]
 

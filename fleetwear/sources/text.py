@@ -47,7 +47,7 @@ def _typed(toks: str = "_toks") -> list[Column]:
         F.get(toks, 1).try_cast("bigint").alias("time"),
     ]
     for i, c in enumerate(MEASURES, start=2):
-        cols.append(positive_zero(F.get(toks, i).cast("double")).alias(c))
+        cols.append(positive_zero(F.get(toks, i).try_cast("double")).alias(c))
     return cols
 
 

@@ -43,6 +43,6 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
 def stream_run_history_ingest(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Stream ``folder``'s run histories into a fresh curated table and return the table."""
     run = work_dir(spark, "streams", f"ingest-{uuid.uuid4().hex[:12]}")
-    query = start_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint", buckets, pattern="run_histories.parquet")
+    query = start_ingest(spark, f"{folder}/run_histories.parquet", f"{run}/store", f"{run}/checkpoint", buckets)
     query.awaitTermination()
     return curated(spark, f"{run}/store")
