@@ -1,17 +1,17 @@
 """SentencePiece encoding and decoding of documents with a BPE model.
 
-A text is cut into units (a word with the blanks before it) that no merge can cross. Encoding
-runs on the vocabulary of units, not on every occurrence:
+A text is cut into units (a word with the blanks before it) that no merge can cross. The units
+that occur most often, a vocabulary of bounded size, are encoded together:
 
 1. Each unit's substrings of piece length are exploded and joined with the piece table. What
    matches are the edges of the unit's lattice.
-2. The edges are grouped by unit and folded with ``aggregate``. The state is a bit mask of the
-   borders between symbols. Each step takes the best edge that spans exactly two symbols and
-   removes the border
-   between them. This is the order in which SentencePiece merges, so the
-   result equals the library's; a Viterbi fold over the sums of scores, which suits unigram
+2. The edges are grouped by unit and folded with ``aggregate``, in the order in which their
+   pieces merge. The state is a bit mask of the borders between symbols: an edge that spans
+   exactly two symbols removes the border between them. This is SentencePiece's own order, so
+   the result equals the library's; a Viterbi fold over the sums of scores, which suits unigram
    models, would cut many words differently.
-3. Documents are dealt into blocks of bounded size and meet the pieces of their own units only.
+3. The encoded vocabulary goes to every task, and each document is put together where it lies.
+   Rare and very long units are merged there, by the same order. No text is moved.
 
 The result is decoded again and compared with the text. Defined results for odd rows: a null
 or empty text has no pieces; a character without a piece becomes its bytes; a literal U+2581
@@ -24,8 +24,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -34,15 +36,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.llm.texts import filled, read_table
-from fleetwear.operators.joins import join_small
-from fleetwear.operators.ranking import ranked
 from fleetwear.session import stage_table
 
 BLANK = "▁"
-# Documents that are put together in one task.
-BLOCK_DOCS = 4096
 # Units up to this length fit the bit mask of the fold; longer ones are merged where they occur.
 MAX_FOLD_CHARS = 60
+# Most units that are encoded together and sent to every task (about 60 MB there).
+MAX_VOCABULARY = 1 << 18
+VOCABULARY_PARTS = 32
+# Units that a task counts or remembers before it starts afresh.
+MAX_TASK_UNITS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -83,8 +86,23 @@ def _bytes_of(text: str, pieces: Pieces) -> list[int]:
     return [pieces.first_byte + b for b in text.encode("utf-8", "replace")]
 
 
-def merge_unit(unit: str, pieces: Pieces) -> list[int]:
-    """Ids of one unit, merged with a heap; for units too long for the fold."""
+def merge_steps(unit: str, pieces: Pieces) -> tuple[list[str], list[float]]:
+    """The symbols of a short unit after all merges, and the order values of the merges."""
+    order, symbols, steps = pieces.order.get, list(unit), []
+    pairs = [order(a + b, inf) for a, b in zip(symbols, symbols[1:])]
+    while pairs and (best := min(pairs)) < inf:
+        i = pairs.index(best)
+        steps.append(pairs.pop(i))
+        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+        if i:
+            pairs[i - 1] = order(symbols[i - 1] + symbols[i], inf)
+        if i < len(pairs):
+            pairs[i] = order(symbols[i] + symbols[i + 1], inf)
+    return symbols, steps
+
+
+def merge_long(unit: str, pieces: Pieces) -> list[str]:
+    """The symbols of a unit of any length after all merges, found with a heap."""
     ends = list(range(1, len(unit) + 1))
     before = list(range(-1, len(unit) - 1))
     heap: list[tuple[float, int, int]] = []
@@ -109,56 +127,78 @@ def merge_unit(unit: str, pieces: Pieces) -> list[int]:
             offer(before[i])
     out, i = [], 0
     while i < len(unit):
-        symbol = unit[i : ends[i]]
-        out += [pieces.ids[symbol]] if symbol in pieces.ids else _bytes_of(symbol, pieces)
+        out.append(unit[i : ends[i]])
         i = ends[i]
     return out
 
 
+def merge_unit(unit: str, pieces: Pieces) -> list[int]:
+    """Ids of one unit."""
+    symbols = merge_steps(unit, pieces)[0] if len(unit) <= MAX_FOLD_CHARS else merge_long(unit, pieces)
+    ids: list[int] = []
+    for symbol in symbols:
+        ids += [pieces.ids[symbol]] if symbol in pieces.ids else _bytes_of(symbol, pieces)
+    return ids
+
+
 def cut_units(text: str, pattern: re.Pattern) -> list[str]:
     """The units of a text, with blanks as U+2581 and one put before the text."""
     return pattern.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
-def unit_blocks(blocked: DataFrame, pieces: Pieces) -> DataFrame:
-    """``unit, blocks``: the vocabulary with the blocks of documents that use each unit."""
+def frequent_units(texts: DataFrame, pieces: Pieces, most: int = MAX_VOCABULARY) -> DataFrame:
+    """``unit``: those that occur most often in ``text``, at most ``most`` of them."""
     pattern = pieces.unit_pattern()
 
-    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[int, set[str]] = {}
-        for batch in batches:
-            for block, text in zip(batch["block"], batch["text"]):
-                seen.setdefault(block, set()).update(cut_units(text, pattern))
-            if sum(map(len, seen.values())) > 1_000_000:
-                yield from flush(seen)
-        yield from flush(seen)
-
-    def flush(seen: dict[int, set[str]]) -> Iterator[pd.DataFrame]:
-        for block, units in seen.items():
-            short = [u for u in units if len(u) <= MAX_FOLD_CHARS]
-            for at in range(0, len(short), 50_000):
-                yield pd.DataFrame({"unit": short[at : at + 50_000], "block": block})
-        seen.clear()
+    def shared(counts: Counter) -> pd.DataFrame:
+        # A unit seen once by a task is merged faster than it is sent.
+        rows = [(u, n) for u, n in counts.items() if n > 1 and len(u) <= MAX_FOLD_CHARS]
+        counts.clear()
+        return pd.DataFrame(rows, columns=["unit", "n"])
 
-    used = blocked.select("block", "text").mapInPandas(distinct, "unit string, block long")
-    return used.groupBy("unit").agg(F.collect_set("block").alias("blocks"))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(cut_units(text, pattern))
+                if len(counts) > MAX_TASK_UNITS:
+                    yield shared(counts)
+        yield shared(counts)
+
+    counted = texts.select("text").mapInPandas(count, "unit string, n long")
+    units = stage_table(counted.groupBy("unit").agg(F.sum("n").alias("n")), "unit-counts")
+    # One row for each count, and one for all counts above the bound.
+    sizes = units.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).agg(F.count(F.lit(1)).alias("units")).collect()
+    least, held = (1 << 16) + 1, 0
+    for n, size in sorted(((r["n"], r["units"]) for r in sizes), reverse=True):
+        held += size
+        if held > most:
+            break
+        least = n
+    return units.filter(F.col("n") >= least).select("unit")
 
 
 def _bit(at: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int"))
 
 
+def merges_late(piece: str, pieces: Pieces) -> bool:
+    """Whether a piece needs a merge that comes after its own place in the order."""
+    symbols, steps = merge_steps(piece, pieces)
+    return len(symbols) > 1 or any(step > pieces.order[piece] for step in steps)
+
+
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """``unit``, its ``blocks`` and ``ids``; no ids where a character has no piece.
+    """``unit`` and its ``ids``; no ids where a character has no piece or a piece merges late.
 
     An edge is one number: merge order, start, end and id, so edges sort in merge order.
     """
     spark = units.sparkSession
     order = {value: place for place, value in enumerate(sorted(set(pieces.order.values())))}
-    rows = [(p, order[pieces.order[p]] << 36 | i) for p, i in pieces.ids.items()]
-    table = spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "code"]))
-    size = F.length("unit")
-    spans = units.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
+    rows = [(p, order[pieces.order[p]] << 36 | i, merges_late(p, pieces)) for p, i in pieces.ids.items()]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "code", "late"]))
+    spans = units.repartition(VOCABULARY_PARTS, "unit")
+    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)))
     reach = F.least(F.lit(pieces.longest), F.length("unit") - F.col("start"))
     spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), reach)))
     spans = spans.withColumn("piece", F.substring(F.col("unit"), F.col("start") + 1, F.col("length")))
@@ -166,41 +206,50 @@ def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
     edges = spans.join(F.broadcast(table), "piece")
     place = F.shiftleft(F.col("start").cast("long"), 30) + F.shiftleft((F.col("start") + F.col("length")).cast("long"), 24)
     lattice = edges.groupBy("unit").agg(
-        F.first("blocks").alias("blocks"), F.sort_array(F.collect_list(F.col("code") + place)).alias("edges")
+        F.sort_array(F.collect_list(F.col("code") + place)).alias("edges"), F.bool_or("late").alias("late")
     )
     start = lambda e: F.shiftright(e, 30).bitwiseAND(63)
     end = lambda e: F.shiftright(e, 24).bitwiseAND(63)
 
     def masks(e: Column) -> Column:
         """The borders at both ends of an edge, and those inside it."""
-        return F.struct((_bit(start(e)) + _bit(end(e))).alias("ends"), (_bit(end(e)) - 2 * _bit(start(e))).alias("inner"))
+        inner = (_bit(end(e)) - 2 * _bit(start(e))).alias("inner")
+        return F.struct((_bit(start(e)) + _bit(end(e))).alias("ends"), inner, e.bitwiseAND((1 << 36) - 1).alias("piece"))
 
-    def merge(borders: Column, wide: Column) -> Column:
-        fits = lambda e: (borders.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(borders.bitwiseAND(e["inner"])) == 1)
-        best = F.get(F.filter(wide, fits), F.lit(0))["inner"]
-        return F.coalesce(borders.bitwiseAND(F.bitwise_not(best)), borders)
+    def merge(borders: Column, e: Column) -> Column:
+        fits = (borders.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(borders.bitwiseAND(e["inner"])) == 1)
+        return F.when(fits, borders.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(borders)
 
-    wide = F.transform(F.filter("edges", lambda e: end(e) - start(e) > 1), masks)
-    # Each of the at most n - 1 merges looks at all wide edges.
-    merged = F.aggregate(F.array_repeat(wide, F.greatest(size - 1, F.lit(0))), _bit(size + 1) - 1, merge)
-    lattice = lattice.withColumn("borders", merged)
+    lattice = lattice.withColumn("edges", F.transform("edges", masks))
+    lattice = lattice.withColumn("borders", F.aggregate("edges", _bit(F.length("unit") + 1) - 1, merge))
 
     def is_piece(e: Column) -> Column:
-        inside = masks(e)
         borders = F.col("borders")
-        return (borders.bitwiseAND(inside["ends"]) == inside["ends"]) & (borders.bitwiseAND(inside["inner"]) == 0)
+        return (borders.bitwiseAND(e["ends"]) == e["ends"]) & (borders.bitwiseAND(e["inner"]) == 0)
 
-    chosen = F.sort_array(F.transform(F.filter("edges", is_piece), lambda e: e.bitwiseAND((1 << 36) - 1)))
+    chosen = F.sort_array(F.transform(F.filter("edges", is_piece), lambda e: e["piece"]))
     lattice = lattice.withColumn("chosen", chosen)
     ids = F.transform("chosen", lambda e: e.bitwiseAND((1 << 24) - 1).cast("int"))
-    complete = F.size("chosen") == F.bit_count("borders") - 1
+    complete = ~F.col("late") & (F.size("chosen") == F.bit_count("borders") - 1)
     # A filter here would be pushed below the fold and repeat it for every edge.
-    return lattice.select("unit", "blocks", F.when(complete, ids).alias("ids"))
+    return lattice.select("unit", F.when(complete, ids).alias("ids"))
+
+
+class EncodedUnits(dict):
+    """Ids of units, as bytes; a unit that is not there yet is merged when asked for."""
+
+    def __init__(self, known: dict[str, bytes], pieces: Pieces):
+        super().__init__(known)
+        self.pieces = pieces
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self[unit] = np.array(merge_unit(unit, self.pieces), dtype=np.int32).tobytes()
+        return ids
 
 
 def decode_ids(ids: np.ndarray, names: list[bytes]) -> str:
     """The text of a sequence of ids; ``names`` has the bytes of every id."""
-    text = b"".join([names[i] for i in ids.tolist()]).decode("utf-8", "replace")
+    text = b"".join(map(names.__getitem__, ids.tolist())).decode("utf-8", "replace")
     return text.removeprefix(BLANK).replace(BLANK, " ")
 
 
@@ -213,33 +262,33 @@ def _names(pieces: Pieces) -> list[bytes]:
     return names
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc_id, ids, n_pieces, restored`` of every row; ``restored``: decoding gives the text back."""
+def encode_documents(docs: DataFrame, pieces: Pieces, vocabulary: int = MAX_VOCABULARY) -> DataFrame:
+    """``doc_id, ids, n_pieces, restored`` of every row; ``restored``: decoding gives the text back.
+
+    ``vocabulary`` bounds the units that are encoded together; it changes the speed only.
+    """
+    texts = docs.select("doc_id", filled("text").alias("text"))
+    encoded = encode_units(frequent_units(texts, pieces, vocabulary), pieces).toArrow()
+    pairs = zip(encoded["unit"].to_pylist(), encoded["ids"].to_pylist())
+    known = {unit: np.array(ids, dtype=np.int32).tobytes() for unit, ids in pairs if ids is not None}
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     pattern = pieces.unit_pattern()
 
-    def assemble(key: tuple, texts: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
-        known = {unit: ids.astype(np.int32).tobytes() for unit, ids in zip(vocabulary["unit"], vocabulary["ids"]) if ids is not None}
-        names, rows = _names(pieces), []
-        for text in texts["text"]:
-            units = cut_units(text, pattern)
-            for unit in set(units) - known.keys():
-                known[unit] = np.array(merge_unit(unit, pieces), dtype=np.int32).tobytes()
-            ids = np.frombuffer(b"".join([known[u] for u in units]), dtype=np.int32)
-            rows.append((ids, len(ids), decode_ids(ids, names) == text.replace(BLANK, " ")))
-        out = pd.DataFrame(rows, columns=["ids", "n_pieces", "restored"])
-        out.insert(0, "doc_id", texts["doc_id"].to_numpy())
-        return out
-
-    order = ranked(docs.select("doc_id").distinct(), [], [F.col("doc_id").asc_nulls_first()], "place")
-    blocks = stage_table(
-        order.select(F.col("doc_id").alias("_id"), F.floor((F.col("place") - 1) / BLOCK_DOCS).alias("block")), "text-blocks"
-    )
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("_id"), filled("text").alias("text"))
-    blocked = join_small(texts, blocks.withColumn("_id", F.coalesce("_id", F.lit(-1))), "_id").drop("_id")
-    encoded = encode_units(unit_blocks(blocked, pieces), pieces)
-    needed = encoded.select(F.explode("blocks").alias("block"), "unit", "ids")
+    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, units = _names(pieces), EncodedUnits(shared.value, pieces)
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                ids = np.frombuffer(b"".join([units[u] for u in cut_units(text, pattern)]), dtype=np.int32)
+                rows.append((ids, len(ids), decode_ids(ids, names) == text.replace(BLANK, " ")))
+                if len(units) > MAX_TASK_UNITS:
+                    units = EncodedUnits(shared.value, pieces)
+            out = pd.DataFrame(rows, columns=["ids", "n_pieces", "restored"])
+            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield out
+
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>, n_pieces long, restored boolean"
-    return blocked.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(assemble, schema)
+    return texts.mapInPandas(assemble, schema)
 
 
 def subword_encoding(spark: SparkSession, folder: str) -> DataFrame:
