@@ -45,7 +45,9 @@ MAX_FOLD_CHARS = 60
 MAX_VOCABULARY = 1 << 18
 VOCABULARY_PARTS = 32
 # Units that a task counts or remembers before it starts afresh.
-MAX_TASK_UNITS = 1 << 20
+MAX_TASK_UNITS = 1 << 19
+# Documents whose ids a task holds before it passes them on.
+OUTPUT_DOCS = 256
 
 
 @dataclass(frozen=True)
@@ -277,15 +279,16 @@ def encode_documents(docs: DataFrame, pieces: Pieces, vocabulary: int = MAX_VOCA
     def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, units = _names(pieces), EncodedUnits(shared.value, pieces)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = np.frombuffer(b"".join([units[u] for u in cut_units(text, pattern)]), dtype=np.int32)
-                rows.append((ids, len(ids), decode_ids(ids, names) == text.replace(BLANK, " ")))
+            for at in range(0, len(batch), OUTPUT_DOCS):
+                part, rows = batch.iloc[at : at + OUTPUT_DOCS], []
+                for text in part["text"]:
+                    ids = np.frombuffer(b"".join([units[u] for u in cut_units(text, pattern)]), dtype=np.int32)
+                    rows.append((ids, len(ids), decode_ids(ids, names) == text.replace(BLANK, " ")))
+                out = pd.DataFrame(rows, columns=["ids", "n_pieces", "restored"])
+                out.insert(0, "doc_id", part["doc_id"].to_numpy())
+                yield out
                 if len(units) > MAX_TASK_UNITS:
                     units = EncodedUnits(shared.value, pieces)
-            out = pd.DataFrame(rows, columns=["ids", "n_pieces", "restored"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>, n_pieces long, restored boolean"
     return texts.mapInPandas(assemble, schema)

@@ -66,3 +66,12 @@ def test_encoding_equals_the_library(spark):
     for row in encode_documents(docs, load_pieces()).collect():
         assert list(row["ids"]) == model.encode(texts[row["doc_id"]] or "") and row["restored"]
     assert merge_unit("▁international", load_pieces()) == model.encode("international")
+
+
+def test_encoding_does_not_depend_on_the_vocabulary(spark):
+    # Made-up texts: repeated words, a word without blanks beyond the fold, bytes without a piece.
+    texts = ["the cat and the cat", "internationalisation " * 3, "x" * 500 + " the", "中\U0001f9ff \n\n the cat", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = load_pieces()
+    found = [sorted((r["doc_id"], list(r["ids"])) for r in encode_documents(docs, pieces, n).collect()) for n in (0, 2, 1000)]
+    assert found[0] == found[1] == found[2]
