@@ -41,11 +41,11 @@ from fleetwear.session import stage_table
 BLANK = "▁"
 # Units up to this length fit the bit mask of the fold; longer ones are merged where they occur.
 MAX_FOLD_CHARS = 60
-# Most units that are encoded together and sent to every task (about 60 MB there).
-MAX_VOCABULARY = 1 << 18
+# Most units that are encoded together and sent to every task (about 90 MB there).
+MAX_VOCABULARY = 3 << 17
 VOCABULARY_PARTS = 32
 # Units that a task counts or remembers before it starts afresh.
-MAX_TASK_UNITS = 1 << 19
+MAX_TASK_UNITS = 5 << 17
 # Documents whose ids a task holds before it passes them on.
 OUTPUT_DOCS = 256
 
@@ -68,7 +68,7 @@ class Pieces:
         after_letter = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
         marks = "".join(re.escape(c) for c in ".,;:!?|)\"'" if c not in after_letter)
         line = "" if any("\n" in p for p in self.ids) else r"\n"
-        word = rf"{BLANK}*[^\W\d_]++(?=[{marks}])|" if marks else ""
+        word = rf"{BLANK}*[^\W\d_]++(?:(?=[{marks}])|[^{BLANK}{line}]*)|" if marks else ""
         return re.compile(rf"{word}{BLANK}+[^{BLANK}{line}]*|[^{BLANK}{line}]+|\n+")
 
 
@@ -95,11 +95,11 @@ def merge_steps(unit: str, pieces: Pieces) -> tuple[list[str], list[float]]:
     while pairs and (best := min(pairs)) < inf:
         i = pairs.index(best)
         steps.append(pairs.pop(i))
-        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+        merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
         if i:
-            pairs[i - 1] = order(symbols[i - 1] + symbols[i], inf)
+            pairs[i - 1] = order(symbols[i - 1] + merged, inf)
         if i < len(pairs):
-            pairs[i] = order(symbols[i] + symbols[i + 1], inf)
+            pairs[i] = order(merged + symbols[i + 1], inf)
     return symbols, steps
 
 
@@ -250,9 +250,8 @@ class EncodedUnits(dict):
 
 
 def decode_ids(ids: np.ndarray, names: list[bytes]) -> str:
-    """The text of a sequence of ids; ``names`` has the bytes of every id."""
-    text = b"".join(map(names.__getitem__, ids.tolist())).decode("utf-8", "replace")
-    return text.removeprefix(BLANK).replace(BLANK, " ")
+    """The text of a sequence of ids; ``names`` has the bytes of every id, with blanks."""
+    return b"".join(map(names.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 def _names(pieces: Pieces) -> list[bytes]:
@@ -260,7 +259,7 @@ def _names(pieces: Pieces) -> list[bytes]:
     for b in range(256):
         names[pieces.first_byte + b] = bytes([b])
     for piece, i in pieces.ids.items():
-        names[i] = piece.encode()
+        names[i] = piece.replace(BLANK, " ").encode()
     return names
 
 
@@ -282,7 +281,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, vocabulary: int = MAX_VOCA
             for at in range(0, len(batch), OUTPUT_DOCS):
                 part, rows = batch.iloc[at : at + OUTPUT_DOCS], []
                 for text in part["text"]:
-                    ids = np.frombuffer(b"".join([units[u] for u in cut_units(text, pattern)]), dtype=np.int32)
+                    ids = np.frombuffer(b"".join(map(units.__getitem__, cut_units(text, pattern))), dtype=np.int32)
                     rows.append((ids, len(ids), decode_ids(ids, names) == text.replace(BLANK, " ")))
                 out = pd.DataFrame(rows, columns=["ids", "n_pieces", "restored"])
                 out.insert(0, "doc_id", part["doc_id"].to_numpy())
