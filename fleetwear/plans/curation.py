@@ -1,114 +1,113 @@
 """The curated readings table: an upsert target keyed by (unit, time).
 
-Arriving run-history rows are merged into a Parquet table partitioned into hash buckets of
-(unit, chunk of cycles). A merge reads only the buckets its rows touch, resolves every key with
-the cleaning rule (latest arrival wins; disagreeing latest rows make the key a conflict) and
-rewrites just those buckets. Conflicts are stored as flagged rows, because a later arrival may
-still replace them; readers see only unflagged rows. The rule is associative and idempotent,
-so the table after all merges equals a batch clean of everything merged, whatever the slice
-sizes, their order, or how often a slice is merged again after a stop.
+Arriving run-history rows are resolved with the cleaning rule (latest arrival wins;
+disagreeing latest rows make the key a conflict) and added to the table as a new part. The rule
+is associative and idempotent, so readers resolve the parts once more and get what a batch clean
+of everything merged gives, whatever the slice sizes, their order, or how often a slice is merged
+again after a stop. Conflicts are stored as flagged rows, because a later arrival may still
+replace them; readers see only unflagged rows.
+
+Below the table's folder, ``parts/<name>`` hold the rows and ``commits`` lists the parts. A part
+counts once its commit is written, in one file and after the rows, so a stop at any point leaves
+the table as it was before. Nothing is replaced in place. When ``PARTS_PER_LEVEL`` parts of one
+level have gathered, they are resolved into one part of the next level: a row is rewritten a few
+times in all, not at every merge. Files of replaced parts stay for readers that still use them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetwear.operators.cleaning import CONFLICT, HISTORY_COLUMNS, normalize_history, resolve_latest
-from fleetwear.operators.windows import DEFAULT_CHUNK_CYCLES
-from fleetwear.session import ensure_checkpoint_dir, work_dir
-from fleetwear.sources.sinks import write_partitions
-from fleetwear.sources.tables import read_table
+from fleetwear.schema import MEASURES
+from fleetwear.session import new_run_dir
+from fleetwear.sources.tables import read_or_empty, read_table
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
 DAY_MICROS = 86_400_000_000
+PARTS_PER_LEVEL = 16
+PART_SCHEMA = (
+    "unit bigint, time bigint, " + ", ".join(f"{c} double" for c in MEASURES)
+    + ", fleet_id bigint, logged_at timestamp, conflict boolean"
+)
+COMMIT_SCHEMA = (
+    "part string, level int, replaces array<string>, slice_id bigint, n_rows bigint, checksum bigint, committed_at timestamp"
+)
 
 
-def bucket_of(buckets: int, chunk_cycles: int = DEFAULT_CHUNK_CYCLES):
-    """Bucket of a key: a hash of the engine and its chunk of cycles, so one long history
-    spreads over many buckets."""
-    chunk = F.floor(F.col("time") / F.lit(chunk_cycles))
-    return F.pmod(F.xxhash64(F.col("unit"), chunk), F.lit(buckets)).cast("int")
+def read_commits(spark: SparkSession, store: str) -> DataFrame:
+    """The commits of a curated table; none while it does not exist."""
+    return read_or_empty(spark, f"{store.rstrip('/')}/commits", COMMIT_SCHEMA)
 
 
-def _read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store)
-    except AnalysisException:
-        return None
+def _live_parts(spark: SparkSession, store: str) -> list[tuple[str, int]]:
+    """Names and levels of the parts in use: at most a few for each level."""
+    commits = read_commits(spark, store)
+    replaced = commits.select(F.explode("replaces").alias("part"))
+    live = commits.join(replaced, "part", "left_anti").select("part", "level")
+    return [(r["part"], r["level"]) for r in live.collect()]
 
 
-def merge_rows(spark: SparkSession, store: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert normalized history rows into ``store``; returns the number of buckets rewritten.
+def _read_parts(spark: SparkSession, store: str, parts: list[str]) -> DataFrame:
+    """One row per key of the given parts, with conflicts flagged."""
+    if not parts:
+        return spark.createDataFrame([], PART_SCHEMA)
+    rows = spark.read.schema(PART_SCHEMA).parquet(*[f"{store.rstrip('/')}/parts/{p}" for p in parts])
+    return rows if len(parts) == 1 else resolve_latest(rows)
 
-    The merged buckets are checkpointed before they overwrite their old files, so the
-    rewrite never reads the files it replaces.
+
+def _add_part(spark: SparkSession, store: str, rows: DataFrame, level: int, replaces: list[str],
+              slice_seen: tuple[int | None, int | None, int | None] = (None, None, None)) -> None:
+    """Write resolved rows as a part, then its commit."""
+    name = uuid.uuid4().hex
+    rows.select(*HISTORY_COLUMNS, CONFLICT).write.parquet(f"{store.rstrip('/')}/parts/{name}")
+    commit = spark.createDataFrame([(name, level, replaces, *slice_seen, None)], COMMIT_SCHEMA)
+    commit = commit.withColumn("committed_at", F.current_timestamp()).coalesce(1)
+    commit.write.mode("append").parquet(f"{store.rstrip('/')}/commits")
+
+
+def merge_rows(spark: SparkSession, store: str, rows: DataFrame,
+               slice_seen: tuple[int | None, int | None, int | None] = (None, None, None)) -> None:
+    """Upsert normalized history rows into ``store``.
+
+    ``slice_seen`` (id, row count and checksum of an arrival slice) is noted in the commit.
     """
-    ensure_checkpoint_dir(spark)
-    staged = rows.select(*HISTORY_COLUMNS, *([CONFLICT] if CONFLICT in rows.columns else []))
-    if CONFLICT not in staged.columns:
-        staged = staged.withColumn(CONFLICT, F.lit(False))
-    staged = staged.withColumn(BUCKET, bucket_of(buckets)).cache()
-    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        staged.unpersist()
-        return 0
-    current = _read_store(spark, store)
-    combined = staged
-    if current is not None:
-        combined = combined.unionByName(
-            current.filter(F.col(BUCKET).isin(touched)).select(*HISTORY_COLUMNS, CONFLICT, BUCKET)
-        )
-    merged = resolve_latest(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(buckets))
-    merged = merged.select(*HISTORY_COLUMNS, CONFLICT, BUCKET).checkpoint(eager=True)
-    write_partitions(merged, store, [BUCKET])
-    staged.unpersist()
-    return len(touched)
+    _add_part(spark, store, resolve_latest(rows), 0, [], slice_seen)
+    level = 0
+    while len(full := [p for p, at in _live_parts(spark, store) if at == level]) >= PARTS_PER_LEVEL:
+        level += 1
+        _add_part(spark, store, _read_parts(spark, store, full), level, full)
 
 
 def curated(spark: SparkSession, store: str) -> DataFrame:
     """The curated readings: one agreed row per (unit, time)."""
-    return spark.read.parquet(store).filter(~F.col(CONFLICT)).select(*HISTORY_COLUMNS)
+    rows = _read_parts(spark, store, [p for p, _ in _live_parts(spark, store)])
+    return rows.filter(~F.col(CONFLICT)).select(*HISTORY_COLUMNS)
 
 
-def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: int = 30,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: int = 30) -> DataFrame:
     """Merge run histories into ``store`` in arrival slices of ``slice_days`` of ``logged_at``.
 
-    Merged slices are recorded in ``<store>_slices`` with the number and a checksum of their
-    rows. A later run skips a slice only while its rows are the recorded ones; a slice that has
-    received rows since is merged again, which changes nothing for the rows merged before.
-    Returns the curated table.
+    The commit of a slice holds the number and a checksum of its rows. A later run skips a slice
+    only while its rows are the recorded ones; a slice that has received rows since is merged
+    again, which changes nothing for the rows merged before. Returns the curated table.
     """
     raw = read_table(spark, input_folder, "run_histories")
     width = slice_days * DAY_MICROS
     slice_id = F.floor(F.unix_micros("logged_at") / F.lit(width)).cast("bigint")
     checksum = F.sum(F.pmod(F.xxhash64(*HISTORY_COLUMNS), F.lit(1 << 31)))
-    found = raw.groupBy(slice_id.alias("s")).agg(F.count(F.lit(1)), checksum).collect()
-    ledger = f"{store.rstrip('/')}_slices"
-    done_df = _read_store(spark, ledger)
-    done = set() if done_df is None else {tuple(r) for r in done_df.select("slice_id", "n_rows", "checksum").collect()}
-    for sid, n_rows, total in sorted(tuple(r) for r in found):
-        if (sid, n_rows, total) in done:
-            continue
-        lo = F.timestamp_micros(F.lit(sid * width))
-        hi = F.timestamp_micros(F.lit((sid + 1) * width))
+    found = raw.groupBy(slice_id.alias("slice_id")).agg(F.count(F.lit(1)).alias("n_rows"), checksum.alias("checksum"))
+    done = read_commits(spark, store).select("slice_id", "n_rows", "checksum")
+    for seen in sorted(tuple(r) for r in found.join(done, found.columns, "left_anti").collect()):
+        lo = F.timestamp_micros(F.lit(seen[0] * width))
+        hi = F.timestamp_micros(F.lit((seen[0] + 1) * width))
         rows = raw.filter((F.col("logged_at") >= lo) & (F.col("logged_at") < hi))
-        merge_rows(spark, store, normalize_history(rows), buckets)
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame(
-            [(sid, stamp, n_rows, total)], "slice_id bigint, merged_at timestamp, n_rows bigint, checksum bigint"
-        ).write.mode("append").parquet(ledger)
+        merge_rows(spark, store, normalize_history(rows), seen)
     return curated(spark, store)
 
 
-def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 30, buckets: int = 16) -> DataFrame:
+def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 30) -> DataFrame:
     """Merge the run histories of ``folder`` into a fresh curated table and return it."""
-    import uuid
-
-    store = work_dir(spark, "curated", f"readings-{uuid.uuid4().hex[:12]}")
-    return run_merge(spark, folder, store, slice_days, buckets)
+    return run_merge(spark, folder, new_run_dir(spark, "curated"), slice_days)

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwear.operators.distribution import approx_kernel_density, histogram, kernel_density
+from fleetwear.operators.distribution import histogram, kernel_density
 from fleetwear.operators.joins import join_small
 from fleetwear.operators.metrics import prediction_errors, regression_metrics
 from fleetwear.operators.ranking import ranked
 from fleetwear.plans import intake
+from fleetwear.session import new_run_dir, stage_table
 from fleetwear.sources.sinks import write_table
 from fleetwear.sources.tables import read_table
 
@@ -44,6 +45,11 @@ def service_prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
     return errors_of(read_table(spark, folder, "rul_predictions"), intake.label_service_histories(spark, folder))
 
 
+def staged_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The evaluation rows, written once for queries that pass over them several times."""
+    return stage_table(service_prediction_errors(spark, folder), "prediction-errors")
+
+
 def unit_errors(errors: DataFrame) -> DataFrame:
     """Mean absolute error per model and engine: ``model_id, batch_id, unit, abs_error, rows``."""
     return errors.groupBy(*UNIT_KEYS).agg(F.avg("abs_error").alias("abs_error"), F.count(F.lit(1)).alias("rows"))
@@ -95,7 +101,7 @@ def timelines(errors: DataFrame, picked: DataFrame) -> DataFrame:
 
 
 def unit_timelines(spark: SparkSession, folder: str) -> DataFrame:
-    errors = service_prediction_errors(spark, folder)
+    errors = staged_errors(spark, folder)
     return timelines(errors, picks(unit_ranks(unit_errors(errors))))
 
 
@@ -125,15 +131,15 @@ def true_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def residual_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
-    return histogram(service_prediction_errors(spark, folder), ["model_id"], "residual", bins)
+    return histogram(staged_errors(spark, folder), ["model_id"], "residual", bins)
 
 
 def residual_density(spark: SparkSession, folder: str) -> DataFrame:
-    return kernel_density(service_prediction_errors(spark, folder), ["model_id"], "residual")
+    return kernel_density(staged_errors(spark, folder), ["model_id"], "residual")
 
 
 def residual_density_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_kernel_density(service_prediction_errors(spark, folder), ["model_id"], "residual")
+    return kernel_density(staged_errors(spark, folder), ["model_id"], "residual", tolerance=0.01)
 
 
 def model_metrics(errors: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def model_metrics(errors: DataFrame) -> DataFrame:
 
 def evaluate_service_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each model on its labelled rows: ``model_id, rows, mae, rmse, r2``."""
-    return model_metrics(service_prediction_errors(spark, folder))
+    return run_evaluation(spark, folder, new_run_dir(spark, "evaluation"))
 
 
 def fleet_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +235,7 @@ def run_summaries(errors: DataFrame, weights: DataFrame, k: int = 10) -> DataFra
 
 
 def model_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return run_summaries(service_prediction_errors(spark, folder), read_table(spark, folder, "feature_weights"))
+    return run_summaries(staged_errors(spark, folder), read_table(spark, folder, "feature_weights"))
 
 
 def diagnostics(errors: DataFrame, weights: DataFrame, k: int = 10, bins: int = 30) -> DataFrame:
@@ -261,17 +267,17 @@ def diagnostics(errors: DataFrame, weights: DataFrame, k: int = 10, bins: int =
 
 def scoring_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """The diagnostics bundle of every model after scoring."""
-    return diagnostics(service_prediction_errors(spark, folder), read_table(spark, folder, "feature_weights"))
+    return diagnostics(staged_errors(spark, folder), read_table(spark, folder, "feature_weights"))
 
 
 def run_evaluation(spark: SparkSession, input_folder: str, output_folder: str, skip_existing: bool = False) -> DataFrame:
     """Write every evaluation table below ``output_folder`` and return the per-model metrics.
 
     Tables are overwritten by default; with ``skip_existing`` a table already present is kept.
-    The evaluation rows are checkpointed once and shared by all reports.
+    The evaluation rows are written once and shared by all reports.
     """
     out = output_folder.rstrip("/")
-    errors = service_prediction_errors(spark, input_folder).checkpoint(eager=True)
+    errors = staged_errors(spark, input_folder)
     weights = read_table(spark, input_folder, "feature_weights")
     summary = unit_errors(errors)
     ranks = unit_ranks(summary)

@@ -14,16 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetwear.operators.cleaning import first_deliveries
 from fleetwear.operators.joins import join_small
 from fleetwear.operators.labels import label_truncated
 from fleetwear.operators.scaling import apply_scaler
 from fleetwear.schema import MEASURES
+from fleetwear.session import new_run_dir
 from fleetwear.sources.bundle import scaler_from_params
 from fleetwear.sources.sinks import write_partitions
-from fleetwear.sources.tables import read_table
+from fleetwear.sources.tables import read_or_empty, read_table
 from fleetwear.sources.text import classify_reading_lines, parse_label_lines as parse_labels_op
 from fleetwear.sources.text import parse_reading_lines, quarantine_reading_lines
 
@@ -45,20 +45,24 @@ def parse_label_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_labels_op(read_table(spark, folder, "label_lines"))
 
 
-def first_readings(parsed: DataFrame, batches: DataFrame) -> DataFrame:
-    """Readings of first deliveries, one row per (batch, unit, cycle): the lowest line wins.
+def first_lines(parsed: DataFrame) -> DataFrame:
+    """One row per (batch, unit, cycle): the lowest line wins.
 
     A partial aggregate keyed by (batch, unit, cycle) keeps even a huge delivery spread over
     many tasks.
     """
-    loaded = first_deliveries(batches).select("batch_id")
-    rows = join_small(parsed, loaded, ["batch_id"], "left_semi")
-    best = rows.groupBy(*READING_KEYS).agg(
+    best = parsed.groupBy(*READING_KEYS).agg(
         F.min(F.struct("line_no", *[F.col(c) for c in MEASURES])).alias("_first")
     )
     return best.select(*READING_KEYS, *[F.col(f"_first.{c}").alias(c) for c in MEASURES])
 
 
+def first_readings(parsed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Readings of first deliveries, one row per (batch, unit, cycle)."""
+    loaded = first_deliveries(batches).select("batch_id")
+    return first_lines(join_small(parsed, loaded, ["batch_id"], "left_semi"))
+
+
 def clean_service_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed in-service readings counting each delivered file once: ``batch_id, unit, time, ...``."""
     return first_readings(parse_service_lines(spark, folder), read_table(spark, folder, "batches"))
@@ -125,12 +129,8 @@ def zero(c: str):
 
 
 def ingest_service_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The intake report of every delivery in ``folder``."""
-    return intake_report(
-        read_table(spark, folder, "scoring_lines"),
-        read_table(spark, folder, "label_lines"),
-        read_table(spark, folder, "batches"),
-    )
+    """Load every delivery of ``folder`` into fresh intake tables and return the report."""
+    return run_intake(spark, folder, new_run_dir(spark, "intake"))
 
 
 def label_service_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,13 +159,8 @@ def run_intake(spark: SparkSession, input_folder: str, output_folder: str) -> Da
     lines = read_table(spark, input_folder, "scoring_lines")
     label_lines = read_table(spark, input_folder, "label_lines")
     batches = read_table(spark, input_folder, "batches")
-    try:
-        done = spark.read.parquet(f"{out}/loaded_files").select("reading_file")
-    except AnalysisException:
-        done = None
-    pending = first_deliveries(batches)
-    if done is not None:
-        pending = pending.join(done, "reading_file", "left_anti")
+    done = read_or_empty(spark, f"{out}/loaded_files", "batch_id bigint, reading_file string, loaded_at timestamp")
+    pending = first_deliveries(batches).join(done.select("reading_file"), "reading_file", "left_anti")
     pending = pending.select("batch_id", "reading_file").cache()
     if pending.limit(1).count() > 0:
         ids = pending.select("batch_id")

@@ -6,14 +6,14 @@ the random forest, predict the test rows and measure accuracy. ``run_training``
 artefact below an output folder: the model bundle (scaler, flat sensors, feature order,
 forest), feature importances, holdout predictions, per-engine errors and the metrics row.
 
-The query functions of this module share one training run per session, input folder and
-settings, so asking for importances after the metrics does not fit the forest again.
+The query functions of this module share one training run per session, state of the input files
+and settings, so asking for importances after the metrics does not fit the forest again. Once the
+run histories have changed, the next query prepares and trains anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import threading
 from dataclasses import dataclass, field, replace
@@ -36,9 +36,9 @@ from fleetwear.operators.split import SPLIT, holdout_split as holdout_split_op
 from fleetwear.operators.split import split_counts as split_counts_op
 from fleetwear.plans.history import CLEAN_RUN_HISTORIES_SQL
 from fleetwear.schema import MEASURES, RUL, SENSORS, feature_names, readings_schema
-from fleetwear.session import ensure_checkpoint_dir, prefer_fast_planning, work_dir
+from fleetwear.session import new_run_dir, prefer_fast_planning, stage_table
 from fleetwear.sources.bundle import ModelBundle, save_bundle
-from fleetwear.sources.tables import read_table
+from fleetwear.sources.tables import read_table, table_version
 
 # The single-condition fleet that the classic setup trains on.
 DEFAULT_FLEET = 11
@@ -75,8 +75,8 @@ def check_histories(raw: DataFrame) -> DataFrame:
 
 def labelled_histories(raw: DataFrame) -> DataFrame:
     """Cleaned histories of all fleets labelled with ``rul`` (keeps ``fleet_id``)."""
-    clean = clean_histories(check_histories(raw))
-    return labels.label_rul(clean.select("unit", "time", *MEASURES, "fleet_id"))
+    clean = clean_histories(check_histories(raw)).select("unit", "time", *MEASURES, "fleet_id")
+    return labels.label_rul(stage_table(clean, "clean-histories"))
 
 
 def labelled_training_rows(raw: DataFrame, fleet_id: int | None) -> DataFrame:
@@ -110,28 +110,29 @@ _LOCK = threading.Lock()
 
 
 def _session_key(spark: SparkSession, folder: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder, *extra)
+    """What a prepared result depends on, with the present files of the run histories."""
+    place = os.path.abspath(folder) if "://" not in folder else folder
+    return (spark.sparkContext.applicationId, place, table_version(spark, folder, "run_histories"), *extra)
 
 
 def prepare_training_data(spark: SparkSession, folder: str, fleet_id: int | None = DEFAULT_FLEET) -> TrainingData:
-    """Labelled rows, scaler, flat sensors and features of a fleet (computed once per session).
+    """Labelled rows, scaler, flat sensors and features of a fleet (computed once per input).
 
-    The labelled rows and the feature table are checkpointed to the shared checkpoint folder,
-    which cuts their lineage and lets several queries reuse them without recomputation.
+    Each is written as Parquet below the shared checkpoint folder: that cuts lineage, and later
+    queries read only the columns they use.
     """
     key = _session_key(spark, folder, fleet_id)
     with _LOCK:
         if key in _DATA:
             return _DATA[key]
-    ensure_checkpoint_dir(spark)
     prefer_fast_planning(spark)
-    rows = for_fleet(labelled_session_histories(spark, folder), fleet_id).checkpoint(eager=True)
-    stats = fit_scaler_op(rows).checkpoint(eager=True)
+    rows = for_fleet(labelled_session_histories(spark, folder), fleet_id)
+    stats = stage_table(fit_scaler_op(rows), "scaler")
     scaler = Scaler.from_frame(stats)
     scaled = apply_scaler_op(rows, scaler)
-    stddev = sensor_stddev_op(scaled).checkpoint(eager=True)
+    stddev = stage_table(sensor_stddev_op(scaled), "deviations")
     flat = flat_sensor_list(stddev)
-    feats = build_features(scaled, flat, carry=[RUL]).checkpoint(eager=True)
+    feats = stage_table(build_features(scaled, flat, carry=[RUL]), "features")
     data = TrainingData(rows, stats, scaler, scaled, stddev, flat, feats, feature_names(flat))
     with _LOCK:
         _DATA[key] = data
@@ -139,13 +140,12 @@ def prepare_training_data(spark: SparkSession, folder: str, fleet_id: int | None
 
 
 def labelled_session_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled histories of all fleets, checkpointed once per session and input folder."""
+    """Labelled histories of all fleets, written once per session and state of the input."""
     key = _session_key(spark, folder)
     with _LOCK:
         if key in _LABELLED:
             return _LABELLED[key]
-    ensure_checkpoint_dir(spark)
-    labelled = labelled_histories(read_table(spark, folder, "run_histories")).checkpoint(eager=True)
+    labelled = stage_table(labelled_histories(read_table(spark, folder, "run_histories")), "labelled-histories")
     with _LOCK:
         _LABELLED[key] = labelled
     return labelled
@@ -188,6 +188,7 @@ def run_training(spark: SparkSession, input_folder: str, output_folder: str,
     sides = split.agg(
         F.count(F.when(F.col(SPLIT) == "train", 1)).alias("n_train"),
         F.count(F.when(F.col(SPLIT) == "test", 1)).alias("n_test"),
+        *[f(F.when(F.col(SPLIT) == "train", F.col(RUL))).alias(n) for n, f in (("mean", F.avg), ("low", F.min), ("high", F.max))],
     ).first()
     metrics = regression_metrics(holdout, [], RUL, "predicted_rul", "_rows").select(
         F.lit(sides["n_train"]).cast("bigint").alias("n_train"),
@@ -197,17 +198,16 @@ def run_training(spark: SparkSession, input_folder: str, output_folder: str,
         "r2",
     )
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    train_stats = train.agg(F.avg(RUL).alias("m"), F.min(RUL).alias("lo"), F.max(RUL).alias("hi")).first()
 
     unit_errors = holdout.groupBy("unit").agg(F.avg("abs_error").alias("abs_error"), F.count(F.lit(1)).alias("rows"))
     unit_errors.write.mode("overwrite").parquet(f"{out}/unit_errors")
     weights = forest_ops.importances(spark, model, data.feature_names)
     weights.write.mode("overwrite").parquet(f"{out}/feature_importances")
     data.scaler_stats.write.mode("overwrite").parquet(f"{out}/scaler")
-    bundle = ModelBundle(data.scaler, data.flat, data.feature_names, model, train_stats["lo"], train_stats["hi"])
+    bundle = ModelBundle(data.scaler, data.flat, data.feature_names, model, sides["low"], sides["high"])
     save_bundle(spark, bundle, f"{out}/model", {
         "fleet_id": spec.fleet_id, "seed": spec.seed, "split_by": spec.split_by,
-        "test_fraction": spec.test_fraction, "train_mean_rul": train_stats["m"],
+        "test_fraction": spec.test_fraction, "train_mean_rul": sides["mean"],
         "created_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
     })
     return TrainingResult(out, spec)
@@ -219,8 +219,7 @@ def trained(spark: SparkSession, folder: str, spec: TrainingSpec = TrainingSpec(
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
-    digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-    result = run_training(spark, folder, work_dir(spark, "training", digest), spec)
+    result = run_training(spark, folder, new_run_dir(spark, "training"), spec)
     with _LOCK:
         _RUNS[key] = result
     return result

@@ -1,19 +1,20 @@
 """A saved model bundle: everything scoring needs, written by training.
 
-Layout below one folder:
+Layout below one folder, for each save in a subfolder ``<version>/`` of its own:
 
 - ``scaler/``: Parquet ``column_name, mean, scale`` (fitted standardization);
 - ``layout/``: Parquet ``position, feature, flat_sensors`` (model feature order and the
   sensors dropped as flat, so scoring never hard-codes either);
-- ``forest/``: the MLlib random-forest model;
-- ``manifest/``: Parquet with the training parameters, written last; a bundle without it
-  is incomplete and is not loaded.
+- ``forest/``: the MLlib random-forest model.
 
-Saving overwrites an existing bundle.
+``manifest/`` beside them gets one row for each finished save, written last, with the version and
+the training parameters. The latest row names the bundle in use, so a save that stops midway
+leaves the former bundle as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -39,8 +40,10 @@ def _join(path: str, part: str) -> str:
 
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str, params: dict | None = None) -> None:
-    """Write the bundle to ``path``, overwriting; the manifest goes last."""
-    bundle.scaler.as_frame(spark).coalesce(1).write.mode("overwrite").parquet(_join(path, "scaler"))
+    """Write the bundle as a new version below ``path``; the manifest goes last."""
+    version = uuid.uuid4().hex
+    parts = _join(path, version)
+    bundle.scaler.as_frame(spark).coalesce(1).write.parquet(_join(parts, "scaler"))
     layout_schema = T.StructType(
         [
             T.StructField("position", T.IntegerType()),
@@ -49,29 +52,20 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str, params: dic
         ]
     )
     layout = [(i, f, list(bundle.flat)) for i, f in enumerate(bundle.features)]
-    spark.createDataFrame(layout, layout_schema).coalesce(1).write.mode("overwrite").parquet(_join(path, "layout"))
-    bundle.forest.write().overwrite().save(_join(path, "forest"))
+    spark.createDataFrame(layout, layout_schema).coalesce(1).write.parquet(_join(parts, "layout"))
+    bundle.forest.write().save(_join(parts, "forest"))
     manifest = {k: str(v) for k, v in (params or {}).items()}
     manifest["label_min"] = "" if bundle.label_min is None else repr(float(bundle.label_min))
     manifest["label_max"] = "" if bundle.label_max is None else repr(float(bundle.label_max))
-    rows = sorted(manifest.items())
-    spark.createDataFrame(rows, "key string, value string").coalesce(1).write.mode("overwrite").parquet(
-        _join(path, "manifest")
-    )
-
-
-def bundle_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete bundle (with its manifest) is stored at ``path``."""
-    try:
-        spark.read.parquet(_join(path, "manifest")).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    row = spark.createDataFrame([(version, manifest)], "version string, params map<string, string>")
+    row = row.withColumn("saved_at", F.current_timestamp()).coalesce(1)
+    row.write.mode("append").parquet(_join(path, "manifest"))
 
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
-    """Read a bundle written by ``save_bundle``."""
-    manifest = dict(spark.read.parquet(_join(path, "manifest")).select("key", "value").collect())
+    """Read the latest bundle that ``save_bundle`` finished below ``path``."""
+    latest = spark.read.parquet(_join(path, "manifest")).orderBy(F.desc("saved_at")).first()
+    manifest, path = latest["params"], _join(path, latest["version"])
     scaler_rows = spark.read.parquet(_join(path, "scaler")).collect()
     order = {c: i for i, c in enumerate(r["column_name"] for r in scaler_rows)}
     scaler = Scaler(tuple((r["column_name"], r["mean"], r["scale"]) for r in sorted(scaler_rows, key=lambda r: order[r["column_name"]])))

@@ -8,17 +8,16 @@ result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwear.operators.cleaning import normalize_history
-from fleetwear.plans.curation import DEFAULT_BUCKETS, curated, merge_rows
-from fleetwear.session import work_dir
+from fleetwear.plans.curation import curated, merge_rows
+from fleetwear.session import new_run_dir
+from fleetwear.sources.tables import table_path
 
 
 def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                 buckets: int = DEFAULT_BUCKETS, files_per_trigger: int | None = None, available_now: bool = True,
+                 files_per_trigger: int | None = None, available_now: bool = True,
                  pattern: str | None = None):
     """Start the ingest stream from the Parquet files in the folder ``source``.
 
@@ -33,16 +32,16 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
     stream = reader.parquet(source)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_rows(batch.sparkSession, store, normalize_history(batch), buckets)
+        merge_rows(batch.sparkSession, store, normalize_history(batch))
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def stream_run_history_ingest(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+def stream_run_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``folder``'s run histories into a fresh curated table and return the table."""
-    run = work_dir(spark, "streams", f"ingest-{uuid.uuid4().hex[:12]}")
-    query = start_ingest(spark, f"{folder}/run_histories.parquet", f"{run}/store", f"{run}/checkpoint", buckets)
+    run = new_run_dir(spark, "ingest-stream")
+    query = start_ingest(spark, table_path(folder, "run_histories"), f"{run}/store", f"{run}/checkpoint")
     query.awaitTermination()
     return curated(spark, f"{run}/store")

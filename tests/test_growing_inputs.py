@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fleetwear.plans import curation, history
+from fleetwear.operators.cleaning import normalize_history
+from fleetwear.plans import curation, history, scoring, training
+from fleetwear.sources.sinks import write_partitions
 from fleetwear.sources.text import parse_reading_lines, quarantine_reading_lines
 from fleetwear.streaming.ingest import stream_run_history_ingest
+from fleetwear.streaming.scoring import stream_service_scoring
 
 
 def test_merge_takes_rows_that_arrive_later_in_a_merged_slice(spark, odd, tmp_path):
@@ -15,9 +18,9 @@ def test_merge_takes_rows_that_arrive_later_in_a_merged_slice(spark, odd, tmp_pa
     folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
     early = F.unix_micros("logged_at") <= middle
     rows.filter(early).write.parquet(f"{folder}/run_histories.parquet")
-    curation.run_merge(spark, folder, store, slice_days=1000, buckets=4)
+    curation.run_merge(spark, folder, store, slice_days=1000)
     rows.filter(~early).write.mode("append").parquet(f"{folder}/run_histories.parquet")
-    merged = curation.run_merge(spark, folder, store, slice_days=1000, buckets=4)
+    merged = curation.run_merge(spark, folder, store, slice_days=1000)
     expected = history.cleaned(spark, folder).select("unit", "time", "s2")
     assert merged.select("unit", "time", "s2").exceptAll(expected).count() == 0
     assert expected.count() == merged.count() > 0
@@ -35,3 +38,41 @@ def test_line_separators_do_not_end_numbers(spark):
     df = spark.createDataFrame(lines, "batch_id long, line_no long, line string")
     assert [r["line_no"] for r in parse_reading_lines(df).collect()] == [3]
     assert {r["reason"] for r in quarantine_reading_lines(df).collect()} == {"not_numeric"}
+
+
+def test_merge_survives_a_stop_and_gathers_its_parts(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(curation, "PARTS_PER_LEVEL", 3)
+    raw = spark.read.parquet(f"{odd}/run_histories.parquet").filter("unit % 9 = 0")
+    rows, store = normalize_history(raw), str(tmp_path / "store")
+    for i in range(5):
+        curation.merge_rows(spark, store, rows.filter(F.pmod(F.hash("logged_at", "s2"), F.lit(5)) == i))
+    # A merge that stopped before its commit: its part must not count.
+    rows.withColumn("s2", F.lit(-1.0)).write.parquet(f"{store}/parts/unfinished")
+    table = curation.curated(spark, store)
+    expected = history.clean_histories(raw)
+    assert table.exceptAll(expected).count() == 0 and table.count() == expected.count() > 0
+    assert curation.read_commits(spark, store).agg(F.max("level")).first()[0] == 1
+
+
+def test_scoring_stream_reads_parts_and_late_delivery_rows(spark, odd, tmp_path):
+    for name in ("run_histories", "scoring_lines", "batches"):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    streamed, batch = stream_service_scoring(spark, str(tmp_path)), scoring.score_service_files(spark, str(tmp_path))
+    assert streamed.exceptAll(batch).count() == 0 and streamed.count() == batch.count() > 0
+
+
+def test_training_sees_rows_added_in_a_live_session(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/run_histories.parquet").filter("fleet_id = 11")
+    path = f"{tmp_path}/run_histories.parquet"
+    rows.filter("unit % 2 = 0").write.parquet(path)
+    before = training.apply_scaler(spark, str(tmp_path)).count()
+    rows.filter("unit % 2 = 1").write.mode("append").parquet(path)
+    after = training.apply_scaler(spark, str(tmp_path)).count()
+    assert before < after == history.cleaned(spark, str(tmp_path)).filter("fleet_id = 11").count()
+
+
+def test_a_delivery_gets_few_files(spark, tmp_path):
+    rows = spark.range(20_000).select((F.col("id") % 9).alias("batch_id"), "id").repartition(16)
+    write_partitions(rows, str(tmp_path / "t"), ["batch_id"])
+    assert len(spark.read.parquet(str(tmp_path / "t")).inputFiles()) == 9

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwear.operators.cleaning import normalize_history
 from fleetwear.plans import curation, history, intake, scoring, training
-from fleetwear.sources.bundle import load_bundle
+from fleetwear.sources.bundle import load_bundle, save_bundle
 from fleetwear.streaming import ingest, scoring as stream_scoring
 
 
@@ -98,10 +99,10 @@ def test_intake_job_loads_each_file_once(spark, folder):
 def test_merge_equals_clean_for_any_slicing(spark, data_root, slice_days):
     folder = f"{data_root}/odd"
     store = tempfile.mkdtemp(prefix="run-") + "/store"
-    merged = curation.run_merge(spark, folder, store, slice_days=slice_days, buckets=4)
+    merged = curation.run_merge(spark, folder, store, slice_days=slice_days)
     assert same_rows(merged, history.cleaned(spark, folder))
     raw = spark.read.parquet(f"{folder}/run_histories.parquet")
-    curation.merge_rows(spark, store, normalize_history(raw), 4)
+    curation.merge_rows(spark, store, normalize_history(raw))
     assert same_rows(curation.curated(spark, store), history.cleaned(spark, folder))
 
 
@@ -111,14 +112,32 @@ def test_streams_equal_batch(spark, data_root):
     assert same_rows(stream_scoring.stream_service_scoring(spark, folder), scoring.score_service_files(spark, folder))
 
 
-def test_retraining_gives_the_same_model(spark, data_root):
+def test_retraining_gives_the_same_model(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
     a = training.run_training(spark, folder, tempfile.mkdtemp(prefix="run-"))
-    b = training.run_training(spark, folder, tempfile.mkdtemp(prefix="run-"))
+    # The second run prepares its data again, with another number of partitions.
+    monkeypatch.setattr(training, "_DATA", {})
+    monkeypatch.setattr(training, "_LABELLED", {})
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = training.run_training(spark, folder, tempfile.mkdtemp(prefix="run-"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert same_rows(a.table(spark, "holdout_predictions"), b.table(spark, "holdout_predictions"))
     assert same_rows(a.table(spark, "feature_importances"), b.table(spark, "feature_importances"))
 
 
+def test_a_stopped_save_leaves_the_former_model(spark, data_root, monkeypatch):
+    bundle = scoring.model_for(spark, f"{data_root}/sf0.001")
+    path = tempfile.mkdtemp(prefix="run-") + "/model"
+    save_bundle(spark, bundle, path)
+    broken = replace(bundle, flat=["s2"], forest=None)
+    with pytest.raises(AttributeError):
+        save_bundle(spark, broken, path)
+    assert load_bundle(spark, path).flat == bundle.flat
+
+
 def test_evaluation_job_overwrites_or_keeps_tables(spark, folder):
     from fleetwear.plans import evaluation
 

@@ -253,19 +253,18 @@ def test_file_readers_and_unit_filter(spark, tmp_path):
     assert [r["unit"] for r in filter_units(readings, [1]).collect()] == [1]
 
 
-def test_approx_density_falls_back_to_exact_when_bound_fails(spark):
+def test_density_within_tolerance_for_any_spread(spark):
     rng = random.Random(11)
     rows = [(1, rng.gauss(0, 1)) for _ in range(300)] + [(2, rng.uniform(-50, 50)) for _ in range(300)]
+    # Far outliers: the values span over 100 deviations, and most points lie where no value is.
+    rows += [(3, rng.gauss(0, 1)) for _ in range(20_000)] + [(3, 110.0), (4, 1.0), (5, 2.0), (5, 2.0)]
     df = spark.createDataFrame(rows, "m int, residual double")
     exact = {(r["m"], r["point"]): r["density"] for r in distribution.kernel_density(df, ["m"]).collect()}
-    # Four nodes per group make the error bound fail, so every group must take the exact path.
-    coarse = {(r["m"], r["point"]): r["density"] for r in distribution.approx_kernel_density(df, ["m"], max_nodes=4).collect()}
-    assert coarse.keys() == exact.keys()
-    assert all(coarse[k] == pytest.approx(exact[k], rel=1e-12, abs=1e-15) for k in exact)
-    fine = {(r["m"], r["point"]): r["density"] for r in distribution.approx_kernel_density(df, ["m"]).collect()}
-    for m in (1, 2):
+    near = {(r["m"], r["point"]): r["density"] for r in distribution.kernel_density(df, ["m"], tolerance=0.01).collect()}
+    assert near.keys() == exact.keys() and {m for m, _ in exact} == {1, 2, 3}
+    for m in (1, 2, 3):
         peak = max(v for (g, _), v in exact.items() if g == m)
-        assert max(abs(fine[k] - exact[k]) for k in exact if k[0] == m) <= 0.01 * peak
+        assert max(abs(near[k] - exact[k]) for k in exact if k[0] == m) <= 0.01 * peak
 
 
 def test_join_small_falls_back_beyond_the_bound(spark):

@@ -35,10 +35,10 @@ def test_ingest_stream_restarts_without_loss(spark, odd):
     run = tempfile.mkdtemp(prefix="run-")
     for p in parts[:2]:
         spark.read.parquet(p).write.mode("append").parquet(source)
-    q = ingest.start_ingest(spark, source, f"{run}/store", f"{run}/ckpt", buckets=4, files_per_trigger=1)
+    q = ingest.start_ingest(spark, source, f"{run}/store", f"{run}/ckpt", files_per_trigger=1)
     q.awaitTermination()
     spark.read.parquet(parts[2]).write.mode("append").parquet(source)
-    q = ingest.start_ingest(spark, source, f"{run}/store", f"{run}/ckpt", buckets=4, files_per_trigger=1)
+    q = ingest.start_ingest(spark, source, f"{run}/store", f"{run}/ckpt", files_per_trigger=1)
     q.awaitTermination()
     assert same_rows(curation.curated(spark, f"{run}/store"), clean_histories(raw))
 
@@ -53,11 +53,11 @@ def test_scoring_stream_restarts_without_loss(spark, sf001):
     source = tempfile.mkdtemp(prefix="run-")
     run = tempfile.mkdtemp(prefix="run-")
     spark.read.parquet(parts[0]).drop("_k").write.mode("append").parquet(source)
-    q = stream_scoring.start_scoring(spark, source, batches, bundle, f"{run}/out", f"{run}/ckpt", files_per_trigger=1)
+    q = stream_scoring.start_scoring(spark, source, bundle, f"{run}/out", f"{run}/ckpt", files_per_trigger=1)
     q.awaitTermination()
     for p in parts[1:]:
         spark.read.parquet(p).drop("_k").write.mode("append").parquet(source)
-    q = stream_scoring.start_scoring(spark, source, batches, bundle, f"{run}/out", f"{run}/ckpt", files_per_trigger=1)
+    q = stream_scoring.start_scoring(spark, source, bundle, f"{run}/out", f"{run}/ckpt", files_per_trigger=1)
     q.awaitTermination()
     expected = scoring.score_lines(lines, batches, bundle)
-    assert same_rows(stream_scoring.read_stream_predictions(spark, f"{run}/out"), expected)
+    assert same_rows(stream_scoring.read_stream_predictions(spark, f"{run}/out", batches), expected)
