@@ -12,6 +12,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Pattern that matches table ``name`` only: a stream reads a single file just by a pattern."""
+    return f"{folder.rstrip('/')}/{name}.[p]arquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` below ``folder``; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(folder, name))

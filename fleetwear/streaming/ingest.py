@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwear.operators.cleaning import normalize_history
 from fleetwear.plans.curation import curated, merge_rows
 from fleetwear.session import new_run_dir
-from fleetwear.sources.tables import table_path
+from fleetwear.sources.tables import stream_path
 
 
 def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -42,6 +42,6 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
 def stream_run_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``folder``'s run histories into a fresh curated table and return the table."""
     run = new_run_dir(spark, "ingest-stream")
-    query = start_ingest(spark, table_path(folder, "run_histories"), f"{run}/store", f"{run}/checkpoint")
+    query = start_ingest(spark, stream_path(folder, "run_histories"), f"{run}/store", f"{run}/checkpoint")
     query.awaitTermination()
     return curated(spark, f"{run}/store")
