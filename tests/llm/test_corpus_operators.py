@@ -43,6 +43,23 @@ def test_later_passages_go_with_their_offsets(spark):
     assert found[3] == (None, []) and found[None] == ("short\nshort", [])
 
 
+def test_passages_inside_and_across_lines_are_removed_once(spark):
+    """Copies inside a line, wrapped in short lines, and repeats of short sentences in one text."""
+    part = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
+    a, b, c = part("a", 9), part("b", 8), part("c", 7)
+    texts = [
+        f"{a} {b} {c}", f"Own start. {a} {b} {c} Own end.", f"Head\n{a}\n\n{b}\n{c}\nTail", f"{a} Other words. {b} {c}",
+        f"Last. {a} {b} {c}\nNext", "Ha ha. " * 30,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
+    left = [rows[i]["text"] for i in range(6)]
+    assert left[:5] == [texts[0], "Own start. Own end.", "Head\nTail", texts[3], "Last.\nNext"]
+    assert left[5].split() == ["Ha", "ha."] * 10
+    (span,) = rows[1]["removed"]
+    assert texts[1][span["start"] : span["end"]] == texts[0]
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # Made-up calls: a follows b, c and d follow each other, e has broken arguments.
     calls = [
