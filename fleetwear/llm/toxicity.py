@@ -1,9 +1,10 @@
 """Toxicity of documents from a lexicon that tolerates misspelling.
 
-The lexicon is learned: word beginnings that labelled toxic documents hold far more often than
-others. Its terms form a trie. Words are looked up in the trie intersected with a Levenshtein
-automaton, so a term is also found with one character wrong, missing, added or swapped. Each
-match is scored within its context: a term inside quotation marks or after a verb of speaking
+The lexicon is learned: words and word beginnings (stems) that labelled toxic documents hold far
+more often than others. Its terms form a trie. Words are looked up in the trie intersected with a Levenshtein
+automaton, so a whole word is also found with one character wrong, missing, added or swapped;
+stems are found only as they are spelled. Words that clean documents use are not taken for
+misspelled ones. Each match is scored within its context: a term inside quotation marks or after a verb of speaking
 counts as quoted. A logistic model over the strongest matches gives the score.
 
 The lexicon and the model are fitted on at most ``max_training_docs`` labelled documents, the
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -48,6 +49,8 @@ class ToxicityTraining:
     # A term's documents are toxic at least this often.
     min_toxic_share: float = 0.8
     max_terms: int = 2000
+    # A word in so many clean documents is not a misspelled term.
+    min_clean_docs: int = 4
     # Shorter terms are only found as they are spelled.
     min_fuzzy_chars: int = 5
 
@@ -60,15 +63,16 @@ class FuzzyTrie:
     term can match any more.
     """
 
-    def __init__(self, terms: list[str], min_fuzzy_chars: int):
+    def __init__(self, terms: list[str], min_fuzzy_chars: int, stems: frozenset[str] = frozenset()):
+        # Stems and short terms are only found as they are spelled.
+        self.tolerant = [len(t) >= min_fuzzy_chars and t not in stems for t in terms]
         self.children: list[dict[str, int]] = [{}]
         self.term: list[int | None] = [None]
         self.fuzzy: list[bool] = [False]
         for number, term in enumerate(terms):
             node = 0
             for c in term:
-                if len(term) >= min_fuzzy_chars:
-                    self.fuzzy[node] = True
+                self.fuzzy[node] |= self.tolerant[number]
                 if c not in self.children[node]:
                     self.children[node][c] = len(self.children)
                     self.children.append({})
@@ -76,9 +80,7 @@ class FuzzyTrie:
                     self.fuzzy.append(False)
                 node = self.children[node][c]
             self.term[node] = number
-            self.fuzzy[node] |= len(term) >= min_fuzzy_chars
-        self.lengths = [len(t) for t in terms]
-        self.min_fuzzy_chars = min_fuzzy_chars
+            self.fuzzy[node] |= self.tolerant[number]
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
@@ -99,7 +101,7 @@ class FuzzyTrie:
                 (edits, self.term[node])
                 for node, edits, swap in key
                 if not swap and self.term[node] is not None
-                and (edits == 0 or self.lengths[self.term[node]] >= self.min_fuzzy_chars)
+                and (edits == 0 or self.tolerant[self.term[node]])
             ]
             self.accepts.append(min(found, default=None))
         return self.states[key]
@@ -156,6 +158,9 @@ class ToxicityModel:
     strengths: tuple[float, ...]
     weights: tuple[float, ...]
     min_fuzzy_chars: int
+    stems: frozenset[str] = frozenset()
+    # Correct words within one edit of a term.
+    ordinary: frozenset[str] = frozenset()
 
 
 FEATURES = 5
@@ -170,7 +175,11 @@ def _is_quoted(text: str, start: int) -> bool:
 
 
 class Matcher:
-    """Features of texts: strongest plain and quoted, exact and misspelled match, and their number."""
+    """Features of texts: strongest plain and quoted match, and the number of plain ones.
+
+    How far the strongest match exceeds the strongest one spelled right is a feature of its own.
+    So without misspelled words to learn from, they count as much as those spelled right.
+    """
 
     # First letters by which most words are ruled out at once.
     HEAD = 4
@@ -178,11 +187,17 @@ class Matcher:
     MEMORY = 200_000
 
     def __init__(self, model: ToxicityModel):
-        self.trie = FuzzyTrie(list(model.terms), model.min_fuzzy_chars)
+        self.trie = FuzzyTrie(list(model.terms), model.min_fuzzy_chars, model.stems)
+        self.ordinary = model.ordinary
         self.strengths = model.strengths
         self.known: dict[str, tuple[int, int] | None] = {}
         self.heads: dict[str, bool] = {}
 
+    def look_up(self, word: str) -> tuple[int, int] | None:
+        """(edits, term number) of the best term for a word, or None."""
+        found = self.trie.find(word)
+        return None if found and found[0] and word in self.ordinary else found
+
     def features(self, text: str) -> list[float]:
         out = [0.0] * FEATURES
         text = text.lower()
@@ -200,57 +215,74 @@ class Matcher:
             if not possible:
                 continue
             if word not in self.known:
-                self.known[word] = self.trie.find(word)
+                self.known[word] = self.look_up(word)
             if self.known[word]:
                 hits.add(word)
+        strongest = [[0.0, 0.0], [0.0, 0.0]]
         for match in _WORD.finditer(text) if hits else ():
             if match.group() not in hits:
                 continue
             edits, term = self.known[match.group()]
             quoted = _is_quoted(text, match.start())
-            slot = 2 * int(quoted) + edits
-            out[slot] = max(out[slot], self.strengths[term])
-            out[4] += edits == 0 and not quoted
+            strongest[quoted][edits] = max(strongest[quoted][edits], self.strengths[term])
+            out[4] += not quoted
+        for quoted, (exact, misspelled) in enumerate(strongest):
+            out[2 * quoted : 2 * quoted + 2] = max(exact, misspelled), max(0.0, misspelled - exact)
         out[4] = float(np.log1p(out[4]))
         return out
 
 
-def learn_lexicon(training: DataFrame, settings: ToxicityTraining) -> list[tuple[str, float]]:
-    """Terms and their strength (log odds) from rows of ``text`` and ``toxic``.
-
-    Counts the documents of every word beginning; of nested beginnings that tell toxic
-    documents equally well, the shortest is kept. At most ``max_terms`` reach the driver.
-    """
+def count_terms(training: DataFrame, settings: ToxicityTraining) -> DataFrame:
+    """``term, whole, t, n``: toxic and all documents with each word (``whole``) and word beginning."""
     letters = F.regexp_extract_all(F.lower(filled("text")), F.lit(r"\p{L}+"), 0)
+    entry = lambda term, whole: F.struct(term.alias("term"), F.lit(whole).alias("whole"))
     # A document counts once per beginning, however many of its words share it.
-    starts = training.select("toxic", F.array_distinct(letters).alias("_words")).select(
-        "toxic",
-        F.explode(
-            F.array_distinct(
-                F.flatten(
-                    F.transform(
-                        F.filter("_words", lambda w: F.length(w) >= settings.min_term_chars),
-                        lambda w: F.transform(
-                            F.sequence(F.lit(settings.min_term_chars), F.least(F.length(w), F.lit(settings.max_term_chars))),
-                            lambda n: F.substring(w, F.lit(1), n),
-                        ),
-                    )
-                )
-            )
-        ).alias("term"),
+    long = F.filter("_words", lambda w: F.length(w) >= settings.min_term_chars)
+    starts = F.transform(
+        long,
+        lambda w: F.transform(
+            F.sequence(F.lit(settings.min_term_chars), F.least(F.length(w), F.lit(settings.max_term_chars))),
+            lambda n: entry(F.substring(w, F.lit(1), n), False),
+        ),
     )
+    terms = F.concat(F.array_distinct(F.flatten(starts)), F.transform(long, lambda w: entry(w, True)))
+    found = training.select("toxic", F.array_distinct(letters).alias("_words")).select("toxic", F.explode(terms).alias("_term"))
+    return found.groupBy("_term.term", "_term.whole").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
+
+
+def learn_lexicon(training: DataFrame, settings: ToxicityTraining) -> ToxicityModel:
+    """A model without weights: terms and their strength (log odds) from rows of ``text`` and ``toxic``.
+
+    Words are kept whole, to be found misspelled too. Of nested beginnings that tell toxic
+    documents equally well, the shortest is kept, to find other forms of a word. At most
+    ``max_terms`` of each kind reach the driver.
+    """
     totals = training.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     n, toxic = totals[0], totals[1] or 0
-    counted = starts.groupBy("term").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
+    counted = stage_table(count_terms(training, settings), "toxicity-terms")
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (n - toxic + 1))
-    good = counted.filter((F.col("t") >= settings.min_toxic_docs) & (F.col("t") >= settings.min_toxic_share * F.col("n")))
-    rows = good.select("term", "t", odds.alias("odds")).orderBy(F.desc("odds"), "term").limit(settings.max_terms).collect()
-    found = {r["term"]: r for r in rows}
-    kept = [
-        r for t, r in found.items()
-        if not any(t[:k] in found and found[t[:k]]["odds"] >= r["odds"] for k in range(settings.min_term_chars, len(t)))
-    ]
-    return [(r["term"], float(r["odds"])) for r in kept]
+    tells = F.col("t") >= settings.min_toxic_share * F.col("n")
+    good = counted.filter((F.col("t") >= settings.min_toxic_docs) & tells).select("term", "whole", odds.alias("odds"))
+    best = lambda kind: good.filter(kind).orderBy(F.desc("odds"), "term").limit(settings.max_terms).collect()
+    words = {r["term"]: float(r["odds"]) for r in best(F.col("whole"))}
+    found = {r["term"]: float(r["odds"]) for r in best(~F.col("whole"))}
+    stems = {
+        t: o for t, o in found.items()
+        if t not in words and not any(found.get(t[:k], -np.inf) >= o for k in range(settings.min_term_chars, len(t)))
+    }
+    terms = sorted((words | stems).items(), key=lambda x: (-x[1], x[0]))
+    model = ToxicityModel(
+        tuple(t for t, _ in terms), tuple(o for _, o in terms), (), settings.min_fuzzy_chars, frozenset(stems)
+    )
+
+    def misspelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trie = FuzzyTrie(list(model.terms), model.min_fuzzy_chars, model.stems)
+        for batch in batches:
+            yield batch[[(trie.find(w) or (0,))[0] == 1 for w in batch["term"]]]
+
+    clean = F.col("whole") & ~tells & (F.col("n") - F.col("t") >= settings.min_clean_docs)
+    ordinary = counted.filter(clean).select("term").mapInPandas(misspelled, "term string").collect()
+    return replace(model, ordinary=frozenset(r["term"] for r in ordinary))
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 50) -> np.ndarray:
@@ -272,13 +304,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining
     chosen = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_training_docs)
     training = stage_table(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-training")
-    lexicon = learn_lexicon(training, settings)
-    blank = ToxicityModel(tuple(t for t, _ in lexicon), tuple(s for _, s in lexicon), (), settings.min_fuzzy_chars)
+    blank = learn_lexicon(training, settings)
     rows = extract_features(training, blank, ["toxic"]).toPandas()
-    if rows.empty or not lexicon:
+    if rows.empty or not blank.terms:
         return ToxicityModel((), (), (0.0,) * FEATURES + (-30.0,), settings.min_fuzzy_chars)
     weights = _fit_logistic(np.stack(rows["features"]), rows["toxic"].to_numpy(dtype=float))
-    return ToxicityModel(blank.terms, blank.strengths, tuple(weights.tolist()), settings.min_fuzzy_chars)
+    return replace(blank, weights=tuple(weights.tolist()))
 
 
 def extract_features(docs: DataFrame, model: ToxicityModel, keys: list[str]) -> DataFrame:

@@ -99,6 +99,25 @@ def test_fuzzy_trie_finds_all_single_edits():
         assert (trie.find(word) is not None) == (word in spellings or word.startswith(tuple(terms))), word
 
 
+def score_misspelled(spark, spellings: list[str]) -> tuple[list[float], list[float]]:
+    """Scores of made-up documents with one misspelled abusive word each, and of clean ones, none of them learned from."""
+    rng = random.Random(3)
+    plain = [a + b for a in ("ta", "ve", "ku", "ri", "so", "ge") for b in ("lan", "mir", "dep", "fot", "zun")] + ["crown", "oron"]
+    text = lambda *more: " ".join(rng.sample([*rng.choices(plain, k=30), *more], 30 + len(more)))
+    abuse = ["moron", "stupid", "clown", "idiot"]
+    known = [(i, text(rng.choice(abuse)) if i % 4 == 0 else text(), int(i % 4 == 0)) for i in range(240)]
+    known = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    model = fit_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    new = [(i, text(w)) for i, w in enumerate(spellings)] + [(1000 + i, text("crown", "oron")) for i in range(20)]
+    rows = score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    return [r["score"] for r in rows[: len(spellings)]], [r["score"] for r in rows[len(spellings) :]]
+
+
+def test_misspelled_words_are_scored_as_toxic(spark):
+    toxic, clean = score_misspelled(spark, ["mroon", "stpuid", "cown", "idoit", "stuupid", "clawn", "morons"])
+    assert min(toxic) > 0.5 > max(clean)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "any words"), (2, None), (None, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
