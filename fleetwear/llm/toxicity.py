@@ -4,7 +4,8 @@ The lexicon is learned: words and word beginnings (stems) that labelled toxic do
 more often than others. Its terms form a trie. Words are looked up in the trie intersected with a Levenshtein
 automaton, so a whole word is also found with one character wrong, missing, added or swapped;
 stems are found only as they are spelled. Words that clean documents use are not taken for
-misspelled ones. Each match is scored within its context: a term inside quotation marks or after a verb of speaking
+misspelled ones. Digits and masking signs between letters belong to the word, each as one wrong
+character. Each match is scored within its context: a term inside quotation marks or after a verb of speaking
 counts as quoted. A logistic model over the strongest matches gives the score.
 
 The lexicon and the model are fitted on at most ``max_training_docs`` labelled documents, the
@@ -30,7 +31,9 @@ from pyspark.sql import functions as F
 from fleetwear.llm.texts import filled, read_table
 from fleetwear.session import stage_table
 
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+# Letters, with digits and masking signs between them.
+_WORD = re.compile(r"[^\W\d_]++(?:[\d_*@$!#%]++[^\W\d_]++)*+")
 _QUOTES = "\"“”„«»"
 # Verbs of speaking and naming that introduce quoted words.
 _SPEAKING = frozenset("said says called calls wrote writes word term quote nannte sagte dit appelé dijo llamó".split())
@@ -90,7 +93,7 @@ class FuzzyTrie:
     def _state(self, members: set[tuple[int, int, str]]) -> int:
         closed = set(members)
         for node, edits, swap in members:
-            if edits == 0 and not swap and node and self.fuzzy[node]:  # a character is missing
+            if edits == 0 and not swap and self.fuzzy[node]:  # a character is missing
                 closed |= {(child, 1, "") for child in self.children[node].values()}
         key = frozenset(closed)
         if key not in self.states:
@@ -116,7 +119,7 @@ class FuzzyTrie:
                 continue
             if c in children:
                 after.add((children[c], edits, ""))
-            if edits == 0 and node and self.fuzzy[node]:
+            if edits == 0 and self.fuzzy[node]:
                 after.add((node, 1, ""))  # a character too many
                 for other, child in children.items():
                     after.add((child, 1, ""))  # a wrong character
@@ -194,9 +197,16 @@ class Matcher:
         self.heads: dict[str, bool] = {}
 
     def look_up(self, word: str) -> tuple[int, int] | None:
-        """(edits, term number) of the best term for a word, or None."""
-        found = self.trie.find(word)
-        return None if found and found[0] and word in self.ordinary else found
+        """(edits, term number) of the best term for a word, or None.
+
+        Where signs only part words, as in ``you*all``, each of them is looked up.
+        """
+        for parts in ([word], _LETTERS.findall(word)):
+            found = [(self.trie.find(w), w) for w in parts]
+            found = [f for f, w in found if f and not (f[0] and w in self.ordinary)]
+            if found:
+                return min(found)
+        return None
 
     def features(self, text: str) -> list[float]:
         out = [0.0] * FEATURES
@@ -209,7 +219,8 @@ class Matcher:
         hits = set()
         for word in set(_WORD.findall(text)):
             head = word[: self.HEAD]
-            possible = self.heads.get(head)
+            # A word with signs may also match after them.
+            possible = self.heads.get(head) if word.isalpha() else True
             if possible is None:
                 possible = self.heads[head] = self.trie.can_begin(head)
             if not possible:
@@ -235,17 +246,17 @@ class Matcher:
 def count_terms(training: DataFrame, settings: ToxicityTraining) -> DataFrame:
     """``term, whole, t, n``: toxic and all documents with each word (``whole``) and word beginning."""
     letters = F.regexp_extract_all(F.lower(filled("text")), F.lit(r"\p{L}+"), 0)
-    entry = lambda term, whole: F.struct(term.alias("term"), F.lit(whole).alias("whole"))
+    entries = lambda terms, whole: F.transform(terms, lambda x: F.struct(x.alias("term"), F.lit(whole).alias("whole")))
     # A document counts once per beginning, however many of its words share it.
     long = F.filter("_words", lambda w: F.length(w) >= settings.min_term_chars)
     starts = F.transform(
         long,
         lambda w: F.transform(
             F.sequence(F.lit(settings.min_term_chars), F.least(F.length(w), F.lit(settings.max_term_chars))),
-            lambda n: entry(F.substring(w, F.lit(1), n), False),
+            lambda n: F.substring(w, F.lit(1), n),
         ),
     )
-    terms = F.concat(F.array_distinct(F.flatten(starts)), F.transform(long, lambda w: entry(w, True)))
+    terms = F.concat(entries(F.array_distinct(F.flatten(starts)), False), entries(long, True))
     found = training.select("toxic", F.array_distinct(letters).alias("_words")).select("toxic", F.explode(terms).alias("_term"))
     return found.groupBy("_term.term", "_term.whole").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
 

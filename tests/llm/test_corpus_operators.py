@@ -83,10 +83,10 @@ def test_tool_calls_are_ordered_and_checked(spark):
 
 
 def one_edit(term: str, letters: str) -> set[str]:
-    """Every spelling of a term with one edit after its first letter."""
-    out = {term[:i] + term[i + 1 :] for i in range(1, len(term))}
-    out |= {term[:i] + c + term[i + k :] for i in range(1, len(term) + 1) for c in letters for k in (0, 1)}
-    return out | {term[:i] + term[i + 1] + term[i] + term[i + 2 :] for i in range(1, len(term) - 1)}
+    """Every spelling of a term with one edit."""
+    out = {term[:i] + term[i + 1 :] for i in range(len(term))}
+    out |= {term[:i] + c + term[i + k :] for i in range(len(term) + 1) for c in letters for k in (0, 1)}
+    return out | {term[:i] + term[i + 1] + term[i] + term[i + 2 :] for i in range(len(term) - 1)}
 
 
 def test_fuzzy_trie_finds_all_single_edits():
@@ -118,6 +118,11 @@ def test_misspelled_words_are_scored_as_toxic(spark):
     assert min(toxic) > 0.5 > max(clean)
 
 
+def test_masked_words_and_wrong_first_letters_are_scored_as_toxic(spark):
+    toxic, clean = score_misspelled(spark, ["id1ot", "m0ron", "st*pid", "xdiot", "tupid", "omron", "aclown", "you*idiot"])
+    assert min(toxic) > 0.5 > max(clean)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "any words"), (2, None), (None, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
