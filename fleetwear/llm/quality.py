@@ -1,7 +1,8 @@
 """Quality rules per document, and verdicts on whole hosts.
 
-Each document is measured (words, symbols, repeated lines, repeated word windows) and fails
-when it is too short or repeats itself. Failures are then counted by host. A host's failure
+Each document is measured (words, symbols, repeated lines, repeated word windows). It fails the
+base rules when it is too short or repeats its words, and fails as a whole also when it holds too
+many symbols or repeated lines. Failures as a whole are then counted by host. A host's failure
 rate is shrunk towards the rate of all hosts with a beta prior fitted to the hosts themselves,
 so a host with three documents is not judged by three documents alone. Every document of a
 host whose shrunk rate is too high is rejected.
@@ -29,10 +30,13 @@ SYMBOL_PATTERN = r"[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules; shares are percentages of a document's words."""
+    """Limits of the rules; shares are percentages of a document's words, or of its lines."""
 
     min_words: int = 10
     max_repeated_percent: int = 20
+    max_symbol_percent: int = 10
+    # Of the lines that have words.
+    max_repeated_line_percent: int = 30
     # A host is rejected when its shrunk failure rate is above this share.
     max_host_failure_rate: float = 0.8
     # Bounds of the prior's weight, in documents.
@@ -49,7 +53,7 @@ def _window_hashes(hashes: str) -> Column:
 
 
 def measure(docs: DataFrame, text: Column, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Input rows as struct ``row`` beside their measurements and ``base_failed``.
+    """Input rows as struct ``row`` beside their measurements, ``base_failed`` and ``failed``.
 
     Repeated windows are found by sorting the window hashes of a text, and only in texts that
     have any, so the work stays in proportion to the text's length.
@@ -67,6 +71,7 @@ def measure(docs: DataFrame, text: Column, rules: QualityRules = QualityRules())
             F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
             F.regexp_count("_text", F.lit(SYMBOL_PATTERN)).cast("long").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+            F.size("_lines").alias("_n_lines"),
         )
         .withColumn("_windows", _window_hashes("_hashes"))
         .withColumn(
@@ -96,15 +101,18 @@ def measure(docs: DataFrame, text: Column, rules: QualityRules = QualityRules())
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     )
+    junk = (100 * F.col("n_symbols") > rules.max_symbol_percent * F.col("n_words")) | (
+        100 * F.col("n_dup_lines") > rules.max_repeated_line_percent * F.col("_n_lines")
+    )
     return (
         measured.withColumn("n_repeat_words", repeated)
         .withColumn("base_failed", failed)
-        .select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+        .select("row", *MEASUREMENTS, (F.col("base_failed") | junk).alias("failed"))
     )
 
 
 def host_verdicts(failures: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``host, host_failure_rate, host_rejected`` from rows of ``host, base_failed``.
+    """``host, host_failure_rate, host_rejected`` from rows of ``host, failed``.
 
     The beta prior is fitted by moments: its mean is the mean failure rate of hosts, its
     weight follows from how much the rates differ between hosts.
@@ -112,7 +120,7 @@ def host_verdicts(failures: DataFrame, rules: QualityRules = QualityRules()) ->
     hosts = (
         failures.filter(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("base_failed").alias("_failed"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("failed").alias("_failed"))
         .withColumn("_rate", F.col("_failed") / F.col("_n"))
     )
     moments = hosts.agg(F.avg("_rate"), F.var_samp("_rate")).first()
@@ -133,10 +141,10 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     ``base_failed``, ``host``, ``host_failure_rate`` and ``kept``.
     """
     docs = docs.select("doc_id", "text", F.col("source").alias("host"))
-    measured = measure(docs, F.col("text"), rules).select("row.doc_id", "row.host", *MEASUREMENTS)
+    measured = measure(docs, F.col("text"), rules).select("row.doc_id", "row.host", *MEASUREMENTS, "failed")
     measured = stage_table(measured, "quality")
     verdicts = host_verdicts(measured, rules)
-    kept = ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))
+    kept = ~F.col("failed") & ~F.coalesce("host_rejected", F.lit(False))
     return join_small(measured, verdicts, "host", "left").select(
         "doc_id", *MEASUREMENTS, "host", "host_failure_rate", kept.alias("kept")
     )
@@ -152,9 +160,9 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     moving or storing the texts between the two passes.
     """
     failures = measure(docs.select("text", "source"), F.col("text"), rules)
-    verdicts = host_verdicts(failures.select(F.col("row.source").alias("host"), "base_failed"), rules)
+    verdicts = host_verdicts(failures.select(F.col("row.source").alias("host"), "failed"), rules)
     bad = verdicts.filter("host_rejected").select("host")
-    passed = rows_where(measure(docs, F.col("text"), rules), ~F.col("base_failed"), "row")
+    passed = rows_where(measure(docs, F.col("text"), rules), ~F.col("failed"), "row")
     return join_small(passed.withColumn("host", F.col("row.source")), bad, "host", "left_anti").select("row.*")
 
 

@@ -33,6 +33,22 @@ def test_quality_matches_plain_counts(spark):
     assert {r["doc_id"] for r in keep_good_documents(docs).collect()} == kept
 
 
+def test_symbols_and_repeated_lines_reject_documents_and_hosts(spark):
+    # Made-up junk: signs after words, and one line again and again between others.
+    words = lambda k: [f"w{k}x{i}" for i in range(12)]
+    signs = " ".join(w + "%%%" for w in words(0))
+    lines = "\n".join(x for i in range(8) for x in (" ".join(words(i)), "Menu"))
+    texts = [(1, signs, "a"), (2, lines, "a"), (3, " ".join(words(1)) + " 5%", "a")]
+    texts += [(10 + i, signs, "junk") for i in range(60)] + [(70, " ".join(words(2)), "junk")]
+    texts += [(100 + i, " ".join(words(i)), f"good{i % 9}") for i in range(90)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    rows = {r["doc_id"]: r for r in judge_documents(docs).collect()}
+    assert not any(r["base_failed"] for r in rows.values())
+    kept = {i for i, r in rows.items() if r["kept"]}
+    assert kept == {3, *range(100, 190)}
+    assert {r["doc_id"] for r in keep_good_documents(docs).collect()} == kept
+
+
 def test_secrets(spark):
     # Made-up credentials.
     text = "é Api_Key = 'abc123XYZ' and AKIA" + "A1" * 9 + " then " + "0af" * 9 + " token: short"
