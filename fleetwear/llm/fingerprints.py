@@ -7,7 +7,7 @@ taken away without reading the rest. The vector has two parts:
 
 - ``exact``: lanes of 60 bits of the paragraph's SHA-512, for equality;
 - ``sketch``: for each bit of a 64-bit hash of each pair of neighbouring words, +1 or -1, kept
-  modulo 2^16. The cosine of two sketches estimates the share of word pairs that two texts
+  modulo 2^32, which no text has the word pairs to reach. The cosine of two sketches estimates the share of word pairs that two texts
   have in common, so a partly edited text stays close to the original.
 
 Defined results for odd rows: a null text is the empty text, whose fingerprint is all zeros;
@@ -26,7 +26,8 @@ from fleetwear.session import stage_table
 
 EXACT_LANES = 4
 SKETCH_LANES = 64
-SKETCH_MODULUS = 1 << 16
+SKETCH_MODULUS = 1 << 32
+SKETCH_DIGITS = 8
 # Each bigint sum counts two bits of the hashes, 32 bits apart.
 _PAIR_MASK = (1 << 32) + 1
 _LOW_HALF = (1 << 32) - 1
@@ -81,18 +82,21 @@ def combine(a: Column, b: Column, modulus: int, sign: int = 1) -> Column:
 
 
 def as_text(exact: Column, sketch: Column) -> Column:
-    """The fingerprint as hexadecimal digits: 15 for each exact lane, 4 for each sketch lane."""
+    """The fingerprint as hexadecimal digits: 15 for each exact lane, 8 for each sketch lane."""
     digits = lambda lanes, n: F.array_join(F.transform(lanes, lambda x: F.lpad(F.hex(x), n, "0")), "")
-    return F.lower(F.concat(digits(exact, 15), F.lit("-"), digits(sketch, 4)))
+    return F.lower(F.concat(digits(exact, 15), F.lit("-"), digits(sketch, SKETCH_DIGITS)))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Cosine of two sketches, between 0 and 1."""
-    signed = lambda v: F.transform(v, lambda x: F.when(x >= SKETCH_MODULUS // 2, x - SKETCH_MODULUS).otherwise(x))
-    total = lambda v: F.aggregate(v, F.lit(0).cast("long"), lambda s, x: s + x)
+    # As doubles, since products of the lanes of very long texts do not fit a bigint.
+    signed = lambda v: F.transform(
+        v, lambda x: F.when(x >= SKETCH_MODULUS // 2, x - SKETCH_MODULUS).otherwise(x).cast("double")
+    )
+    total = lambda v: F.aggregate(v, F.lit(0.0), lambda s, x: s + x)
     dot = total(F.zip_with(signed(a), signed(b), lambda x, y: x * y))
     size = lambda v: total(F.transform(signed(v), lambda x: x * x))
-    scale = F.sqrt(size(a).cast("double")) * F.sqrt(size(b).cast("double"))
+    scale = F.sqrt(size(a)) * F.sqrt(size(b))
     cosine = F.when(scale > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot / scale))).otherwise(0.0)
     return F.when(a == b, F.lit(1.0)).otherwise(cosine)
 

@@ -71,6 +71,12 @@ def test_fingerprints(spark):
     assert rows[1]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_long_repetitive_text_stays_alike_after_an_edit(spark):
+    docs = spark.createDataFrame([(1, "same pair " * 40_000), (2, "other words here " * 30_000)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in compare_with_edits(docs).collect()}
+    assert rows[1]["near_edited"] > 0.7 and rows[2]["near_edited"] > 0.7
+
+
 def test_encoding_equals_the_library(spark):
     import os
 
