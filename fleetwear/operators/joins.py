@@ -1,29 +1,18 @@
-"""Joins against small tables, broadcast only behind a size check."""
+"""Joins against tables that are expected to be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count of a side that may be broadcast. Broadcast tables here are narrow
-# (a few keys and numbers), so this stays well below executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
+from fleetwear.session import stage_table
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """The small side marked for broadcast when it has at most ``max_rows`` rows, else None.
-
-    The side is cached before counting so that the join does not compute it again.
-    """
-    small = small.cache()
-    return F.broadcast(small) if small.count() <= max_rows else None
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``big`` with a table expected to be small.
 
-    Within the bound the small side is broadcast and ``big`` is not shuffled. Beyond it the
-    join falls back to a shuffle join, where adaptive execution splits skewed keys.
+    The small side is written first, so Spark knows its true size in bytes: up to
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``big`` is not shuffled. Beyond
+    that both sides are shuffled, and adaptive execution splits skewed keys. Nothing stays cached,
+    so a later call sees the input files of its own time.
     """
-    b = bounded_broadcast(small, max_rows)
-    return big.join(b if b is not None else small, on, how)
+    return big.join(stage_table(small, "small-side"), on, how)

@@ -7,10 +7,12 @@ of consecutive cycles, and each chunk is windowed on its own. Each chunk also re
 up to ``lookback`` earlier rows therefore sees exactly the rows it would see in an unchunked
 window, and the halo rows are dropped after the window is evaluated.
 
-Finding the halo is cheap: only the last ``lookback`` rows of every chunk can belong to any
-halo, and a per-group limit on a window (pushed below the shuffle by Spark) selects them. Among
-those few tail rows, a row belongs to the halo of each later chunk that starts within the next
-``lookback`` tail rows.
+Only engines with rows in several chunks need halos. One narrow aggregate finds them; where there
+are none, which is the usual case, the readings are read and shuffled once and nothing is added.
+For the others, only the last ``lookback`` rows of every chunk can belong to any halo, and a
+per-group limit on a window (pushed below the shuffle by Spark) selects them. Among those few tail
+rows, a row belongs to the halo of each later chunk that starts within the next ``lookback`` tail
+rows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetwear.operators.joins import join_small
+from fleetwear.session import stage_table
+
 CHUNK = "_chunk"
 HALO = "_halo"
 
@@ -42,8 +47,6 @@ class ChunkedWindow:
 
     def tails(self, df: DataFrame) -> DataFrame:
         """The last ``lookback`` rows of every chunk (with ``_chunk``)."""
-        if self.lookback == 0:
-            return df.withColumn(CHUNK, self.chunk_of(F.col(self.order))).limit(0)
         by_chunk_desc = Window.partitionBy(*self.keys, CHUNK).orderBy(F.col(self.order).desc())
         return (
             df.withColumn(CHUNK, self.chunk_of(F.col(self.order)))
@@ -52,12 +55,21 @@ class ChunkedWindow:
             .drop("_tail_rank")
         )
 
+    def long_histories(self, df: DataFrame) -> DataFrame:
+        """The keys whose rows lie in more than one chunk."""
+        chunk = self.chunk_of(F.col(self.order))
+        spans = df.groupBy(*self.keys).agg(F.min(chunk).alias("_low"), F.max(chunk).alias("_high"))
+        return stage_table(spans.filter("_low < _high").select(*self.keys), "long-histories")
+
     def prepare(self, df: DataFrame) -> DataFrame:
         """Rows with ``_chunk`` and ``_halo`` (False for own rows), plus halo copies (True)."""
         own = df.withColumn(CHUNK, self.chunk_of(F.col(self.order))).withColumn(HALO, F.lit(False))
         if self.lookback == 0:
             return own
-        tails = self.tails(df)
+        several = self.long_histories(df)
+        if several.isEmpty():
+            return own
+        tails = self.tails(join_small(df, several, self.keys, "left_semi"))
         # Halo targets are found on the key columns of the tails only; the values are joined
         # back on (key, order). The one step that orders all tails of an engine thus handles
         # a few narrow rows per chunk, however long the history.

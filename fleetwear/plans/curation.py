@@ -1,17 +1,13 @@
 """The curated readings table: an upsert target keyed by (unit, time).
 
-Arriving run-history rows are resolved with the cleaning rule (latest arrival wins;
-disagreeing latest rows make the key a conflict) and added to the table as a new part. The rule
-is associative and idempotent, so readers resolve the parts once more and get what a batch clean
-of everything merged gives, whatever the slice sizes, their order, or how often a slice is merged
-again after a stop. Conflicts are stored as flagged rows, because a later arrival may still
-replace them; readers see only unflagged rows.
-
-Below the table's folder, ``parts/<name>`` hold the rows and ``commits`` lists the parts. A part
-counts once its commit is written, in one file and after the rows, so a stop at any point leaves
-the table as it was before. Nothing is replaced in place. When ``PARTS_PER_LEVEL`` parts of one
-level have gathered, they are resolved into one part of the next level: a row is rewritten a few
-times in all, not at every merge. Files of replaced parts stay for readers that still use them.
+Run-history rows are merged in slices of their arrival time. Each slice is resolved with the
+cleaning rule (latest arrival wins; disagreeing latest rows make the key a conflict) and written as
+a Parquet folder of its own. The rule is associative and idempotent, so readers resolve the slices
+once more and get what a batch clean of everything merged gives, whatever the size of the slices,
+their order, or how often rows are merged again after a stop. Conflicts are stored as flagged rows,
+because a later arrival may still replace them; readers see only unflagged rows.
+
+``ledger`` lists the complete slices. Folders that it does not name, left by a stop, do not count.
 """
 
 from __future__ import annotations
@@ -27,87 +23,90 @@ from fleetwear.session import new_run_dir
 from fleetwear.sources.tables import read_or_empty, read_table
 
 DAY_MICROS = 86_400_000_000
-PARTS_PER_LEVEL = 16
-PART_SCHEMA = (
+SLICE_SCHEMA = (
     "unit bigint, time bigint, " + ", ".join(f"{c} double" for c in MEASURES)
     + ", fleet_id bigint, logged_at timestamp, conflict boolean"
 )
-COMMIT_SCHEMA = (
-    "part string, level int, replaces array<string>, slice_id bigint, n_rows bigint, checksum bigint, committed_at timestamp"
+# ``origin`` and ``width`` (microseconds) say how arrival times are cut, ``arrival`` is the number
+# of the cut; all three are null for rows merged as a whole.
+LEDGER_SCHEMA = (
+    "slice_id bigint, merged_at timestamp, rows bigint, folder string, arrival bigint, origin bigint, width bigint"
 )
 
 
-def read_commits(spark: SparkSession, store: str) -> DataFrame:
-    """The commits of a curated table; none while it does not exist."""
-    return read_or_empty(spark, f"{store.rstrip('/')}/commits", COMMIT_SCHEMA)
+def read_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The complete slices of a curated table; none while it does not exist."""
+    return read_or_empty(spark, f"{store.rstrip('/')}/ledger", LEDGER_SCHEMA)
 
 
-def _live_parts(spark: SparkSession, store: str) -> list[tuple[str, int]]:
-    """Names and levels of the parts in use: at most a few for each level."""
-    commits = read_commits(spark, store)
-    replaced = commits.select(F.explode("replaces").alias("part"))
-    live = commits.join(replaced, "part", "left_anti").select("part", "level")
-    return [(r["part"], r["level"]) for r in live.collect()]
+def merge_rows(spark: SparkSession, store: str, rows: DataFrame, count: int | None = None,
+               arrival: tuple[int, int, int] | None = None) -> None:
+    """Upsert normalized history rows into ``store`` as one slice.
 
-
-def _read_parts(spark: SparkSession, store: str, parts: list[str]) -> DataFrame:
-    """One row per key of the given parts, with conflicts flagged."""
-    if not parts:
-        return spark.createDataFrame([], PART_SCHEMA)
-    rows = spark.read.schema(PART_SCHEMA).parquet(*[f"{store.rstrip('/')}/parts/{p}" for p in parts])
-    return rows if len(parts) == 1 else resolve_latest(rows)
+    ``count`` is the number of rows that are new, all of them by default.
+    """
+    folder = uuid.uuid4().hex
+    resolved = resolve_latest(rows).select(*HISTORY_COLUMNS, CONFLICT)
+    resolved.write.parquet(f"{store.rstrip('/')}/slices/{folder}")
+    last = read_ledger(spark, store).agg(F.max("slice_id")).first()[0] or 0
+    entry = (last + 1, None, rows.count() if count is None else count, folder, *(arrival or (None, None, None)))
+    entry = spark.createDataFrame([entry], LEDGER_SCHEMA).withColumn("merged_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/ledger")
 
 
-def _add_part(spark: SparkSession, store: str, rows: DataFrame, level: int, replaces: list[str],
-              slice_seen: tuple[int | None, int | None, int | None] = (None, None, None)) -> None:
-    """Write resolved rows as a part, then its commit."""
-    name = uuid.uuid4().hex
-    rows.select(*HISTORY_COLUMNS, CONFLICT).write.parquet(f"{store.rstrip('/')}/parts/{name}")
-    commit = spark.createDataFrame([(name, level, replaces, *slice_seen, None)], COMMIT_SCHEMA)
-    commit = commit.withColumn("committed_at", F.current_timestamp()).coalesce(1)
-    commit.write.mode("append").parquet(f"{store.rstrip('/')}/commits")
+def curated(spark: SparkSession, store: str) -> DataFrame:
+    """The curated readings: one agreed row per (unit, time)."""
+    folders = [f"{store.rstrip('/')}/slices/{r['folder']}" for r in read_ledger(spark, store).select("folder").collect()]
+    rows = spark.read.schema(SLICE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], SLICE_SCHEMA)
+    return resolve_latest(rows).filter(~F.col(CONFLICT)).select(*HISTORY_COLUMNS)
 
 
-def merge_rows(spark: SparkSession, store: str, rows: DataFrame,
-               slice_seen: tuple[int | None, int | None, int | None] = (None, None, None)) -> None:
-    """Upsert normalized history rows into ``store``.
+def arrival_cut(raw: DataFrame, ledger: DataFrame, slice_days: int) -> tuple[int, int]:
+    """Origin and width in microseconds of the arrival slices: those of earlier merges, if any.
 
-    ``slice_seen`` (id, row count and checksum of an arrival slice) is noted in the commit.
+    A table that spans less than a slice is cut in two, so a merge of it can be stopped as well.
     """
-    _add_part(spark, store, resolve_latest(rows), 0, [], slice_seen)
-    level = 0
-    while len(full := [p for p, at in _live_parts(spark, store) if at == level]) >= PARTS_PER_LEVEL:
-        level += 1
-        _add_part(spark, store, _read_parts(spark, store, full), level, full)
-
-
-def curated(spark: SparkSession, store: str) -> DataFrame:
-    """The curated readings: one agreed row per (unit, time)."""
-    rows = _read_parts(spark, store, [p for p, _ in _live_parts(spark, store)])
-    return rows.filter(~F.col(CONFLICT)).select(*HISTORY_COLUMNS)
+    known = ledger.filter("width IS NOT NULL").select("origin", "width").first()
+    if known:
+        return known[0], known[1]
+    low, high = raw.agg(F.min(F.unix_micros("logged_at")), F.max(F.unix_micros("logged_at"))).first()
+    span = (high or 0) - (low or 0)
+    width = slice_days * DAY_MICROS
+    return low or 0, width if span >= width or span == 0 else span // 2 + 1
 
 
-def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: int = 30) -> DataFrame:
+def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: int = 30,
+              max_slices: int | None = None) -> DataFrame:
     """Merge run histories into ``store`` in arrival slices of ``slice_days`` of ``logged_at``.
 
-    The commit of a slice holds the number and a checksum of its rows. A later run skips a slice
-    only while its rows are the recorded ones; a slice that has received rows since is merged
-    again, which changes nothing for the rows merged before. Returns the curated table.
+    Rows are only ever added to the histories, so an arrival slice has new rows exactly when it
+    holds more than the ledger says; one pass over the arrival times finds these slices. Such a
+    slice is merged again as a whole, which changes nothing for the rows merged before.
+    ``max_slices`` stops after so many slices; the next run goes on. Returns the curated table.
     """
     raw = read_table(spark, input_folder, "run_histories")
-    width = slice_days * DAY_MICROS
-    slice_id = F.floor(F.unix_micros("logged_at") / F.lit(width)).cast("bigint")
-    checksum = F.sum(F.pmod(F.xxhash64(*HISTORY_COLUMNS), F.lit(1 << 31)))
-    found = raw.groupBy(slice_id.alias("slice_id")).agg(F.count(F.lit(1)).alias("n_rows"), checksum.alias("checksum"))
-    done = read_commits(spark, store).select("slice_id", "n_rows", "checksum")
-    for seen in sorted(tuple(r) for r in found.join(done, found.columns, "left_anti").collect()):
-        lo = F.timestamp_micros(F.lit(seen[0] * width))
-        hi = F.timestamp_micros(F.lit((seen[0] + 1) * width))
-        rows = raw.filter((F.col("logged_at") >= lo) & (F.col("logged_at") < hi))
-        merge_rows(spark, store, normalize_history(rows), seen)
+    ledger = read_ledger(spark, store)
+    origin, width = arrival_cut(raw, ledger, slice_days)
+    arrival = F.floor((F.unix_micros("logged_at") - F.lit(origin)) / F.lit(width)).cast("bigint")
+    found = raw.groupBy(arrival.alias("arrival")).agg(F.count(F.lit(1)).alias("found"))
+    merged = ledger.groupBy("arrival").agg(F.sum("rows").alias("merged"))
+    new = F.col("found") - F.coalesce("merged", F.lit(0))
+    open_slices = found.join(merged, "arrival", "left").select("arrival", new.alias("new")).filter("new > 0")
+    for number, count in sorted(tuple(r) for r in open_slices.collect())[:max_slices]:
+        low, high = (F.timestamp_micros(F.lit(origin + n * width)) for n in (number, number + 1))
+        rows = raw.filter((F.col("logged_at") >= low) & (F.col("logged_at") < high))
+        merge_rows(spark, store, normalize_history(rows), count, (number, origin, width))
     return curated(spark, store)
 
 
 def merge_run_histories(spark: SparkSession, folder: str, slice_days: int = 30) -> DataFrame:
     """Merge the run histories of ``folder`` into a fresh curated table and return it."""
     return run_merge(spark, folder, new_run_dir(spark, "curated"), slice_days)
+
+
+def merge_run_histories_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The slices of a merge that stops after its first slice and is then resumed to the end."""
+    store = new_run_dir(spark, "curated")
+    run_merge(spark, folder, store, max_slices=1)
+    run_merge(spark, folder, store)
+    return read_ledger(spark, store).select("slice_id", "merged_at", "rows")

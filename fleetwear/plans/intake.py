@@ -3,9 +3,9 @@
 A delivery (``batches`` row) names a readings file and, usually, a label file. Files are
 sometimes delivered twice; only the first delivery of a readings file (earliest
 ``received_at``, then lowest ``batch_id``) is loaded. Every non-blank line ends up either
-parsed or quarantined with a reason. ``run_intake`` writes the typed readings, quarantine and
-labels partitioned by delivery, and records loaded files so that a rerun or a restart after a
-failure never loads a file twice.
+parsed or quarantined with a reason. ``run_intake`` reads each line once and writes the typed
+readings, quarantine and labels partitioned by delivery. It then records the delivery with its
+counts, so a rerun or a restart after a failure never loads a file twice.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from fleetwear.operators.joins import join_small
 from fleetwear.operators.labels import label_truncated
 from fleetwear.operators.scaling import apply_scaler
 from fleetwear.schema import MEASURES
-from fleetwear.session import new_run_dir
+from fleetwear.session import new_run_dir, stage_table
 from fleetwear.sources.bundle import scaler_from_params
 from fleetwear.sources.sinks import write_partitions
 from fleetwear.sources.tables import read_or_empty, read_table
@@ -28,6 +28,11 @@ from fleetwear.sources.text import classify_reading_lines, parse_label_lines as
 from fleetwear.sources.text import parse_reading_lines, quarantine_reading_lines
 
 READING_KEYS = ["batch_id", "unit", "time"]
+LINE_COUNTS = ["lines", "blank", "parsed", "quarantined", "rows", "labels"]
+DELIVERY_SCHEMA = (
+    "batch_id bigint, reading_file string, status string, " + ", ".join(f"{c} bigint" for c in LINE_COUNTS)
+    + ", loaded_at timestamp"
+)
 
 
 def parse_service_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,21 +45,32 @@ def quarantine_service_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_reading_lines(read_table(spark, folder, "scoring_lines"))
 
 
+def quarantine_counts(quarantined: DataFrame, batches: DataFrame) -> DataFrame:
+    """Quarantined lines per delivery and reason: ``batch_id, reason, received_at, lines``."""
+    counts = quarantined.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    received = batches.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    return counts.join(received, "batch_id", "left").select("batch_id", "reason", "received_at", "lines")
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each delivery are unreadable, by reason, to follow file quality over time."""
+    return quarantine_counts(quarantine_service_lines(spark, folder), read_table(spark, folder, "batches"))
+
+
 def parse_label_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Final remaining-life labels: ``batch_id, unit, final_rul``."""
     return parse_labels_op(read_table(spark, folder, "label_lines"))
 
 
-def first_lines(parsed: DataFrame) -> DataFrame:
-    """One row per (batch, unit, cycle): the lowest line wins.
+def first_lines(parsed: DataFrame, file: str = "batch_id") -> DataFrame:
+    """One row per (delivered file, unit, cycle): the lowest line wins.
 
-    A partial aggregate keyed by (batch, unit, cycle) keeps even a huge delivery spread over
+    A partial aggregate keyed by (file, unit, cycle) keeps even a huge delivery spread over
     many tasks.
     """
-    best = parsed.groupBy(*READING_KEYS).agg(
-        F.min(F.struct("line_no", *[F.col(c) for c in MEASURES])).alias("_first")
-    )
-    return best.select(*READING_KEYS, *[F.col(f"_first.{c}").alias(c) for c in MEASURES])
+    keys = [file, "unit", "time"]
+    best = parsed.groupBy(*keys).agg(F.min(F.struct("line_no", *[F.col(c) for c in MEASURES])).alias("_first"))
+    return best.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in MEASURES])
 
 
 def first_readings(parsed: DataFrame, batches: DataFrame) -> DataFrame:
@@ -98,36 +114,6 @@ def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return coverage(clean_service_readings(spark, folder), parse_label_lines(spark, folder), batches)
 
 
-def intake_report(lines: DataFrame, label_lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per delivery: status and line accounting (``lines = blank + parsed + quarantined``)."""
-    loaded = first_deliveries(batches).select("batch_id").withColumn("_loaded", F.lit(True))
-    outcomes = classify_reading_lines(lines).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("outcome") == "blank", 1)).alias("blank"),
-        F.count(F.when(F.col("outcome") == "parsed", 1)).alias("parsed"),
-        F.count(F.when(~F.col("outcome").isin("blank", "parsed"), 1)).alias("quarantined"),
-    )
-    rows = first_readings(parse_reading_lines(lines), batches).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    labs = (
-        join_small(parse_labels_op(label_lines), loaded, ["batch_id"], "left_semi")
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("labels"))
-    )
-    out = batches.select("batch_id", "reading_file").join(loaded, "batch_id", "left")
-    for part in (outcomes, rows, labs):
-        out = out.join(part, "batch_id", "left")
-    return out.select(
-        "batch_id", "reading_file",
-        F.when(F.col("_loaded"), "loaded").otherwise("repeat_delivery").alias("status"),
-        zero("lines"), zero("blank"), zero("parsed"), zero("quarantined"), zero("rows"), zero("labels"),
-    )
-
-
-def zero(c: str):
-    """A count column that is 0 where the left join found nothing."""
-    return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-
-
 def ingest_service_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery of ``folder`` into fresh intake tables and return the report."""
     return run_intake(spark, folder, new_run_dir(spark, "intake"))
@@ -147,34 +133,62 @@ def apply_saved_scaler(spark: SparkSession, folder: str, model_id: int = 1) -> D
 
 
 def run_intake(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Load every not-yet-loaded first delivery and write the intake tables.
-
-    Written below ``output_folder``: ``readings/``, ``quarantine/`` and ``labels/`` (partitioned
-    by ``batch_id``; only the partitions of this run are replaced), ``loaded_files/`` (the
-    ledger, appended after the data is written) and ``report/``. A stop between the data
-    write and the ledger append is repaired by the next run, which rewrites the same
-    partitions, so no file is ever loaded twice. Returns the report.
+    """Load every delivery that is not recorded yet, write the intake tables and return the report.
+
+    Written below ``output_folder``: ``readings/`` and ``labels/`` of first deliveries and
+    ``quarantine/`` of all, partitioned by ``batch_id`` (only the partitions of this run are
+    replaced), then ``deliveries/``, one row of counts for each delivery. Each line is read and
+    classified once. A stop before the last write only causes the same partitions to be written
+    again. A delivery whose lines have not arrived yet is reported with zeros and looked for again
+    by the next run; a run without open deliveries reads no lines.
     """
     out = output_folder.rstrip("/")
-    lines = read_table(spark, input_folder, "scoring_lines")
-    label_lines = read_table(spark, input_folder, "label_lines")
     batches = read_table(spark, input_folder, "batches")
-    done = read_or_empty(spark, f"{out}/loaded_files", "batch_id bigint, reading_file string, loaded_at timestamp")
-    pending = first_deliveries(batches).join(done.select("reading_file"), "reading_file", "left_anti")
-    pending = pending.select("batch_id", "reading_file").cache()
-    if pending.limit(1).count() > 0:
-        ids = pending.select("batch_id")
-        mine = join_small(lines, ids, ["batch_id"], "left_semi")
-        readings = first_readings(parse_reading_lines(mine), batches)
-        write_partitions(readings, f"{out}/readings", ["batch_id"])
-        write_partitions(quarantine_reading_lines(mine), f"{out}/quarantine", ["batch_id"])
-        labs = parse_labels_op(join_small(label_lines, ids, ["batch_id"], "left_semi"))
-        write_partitions(labs, f"{out}/labels", ["batch_id"])
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        pending.withColumn("loaded_at", F.lit(stamp)).write.mode("append").parquet(f"{out}/loaded_files")
-    report = intake_report(lines, label_lines, batches)
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    done = read_or_empty(spark, f"{out}/deliveries", DELIVERY_SCHEMA)
+    first = first_deliveries(batches).select("batch_id", F.lit("loaded").alias("_first"))
+    loaded_files = done.filter("status = 'loaded'").select("reading_file", F.lit(True).alias("_known")).distinct()
+    pending = batches.select("batch_id", "reading_file").join(done.select("batch_id"), "batch_id", "left_anti")
+    pending = pending.join(first, "batch_id", "left").join(loaded_files, "reading_file", "left")
+    status = F.when(F.col("_known").isNull(), F.col("_first"))
+    pending = stage_table(
+        pending.select("batch_id", "reading_file", F.coalesce(status, F.lit("repeat_delivery")).alias("status")), "pending"
+    )
+    if not pending.isEmpty():
+        load_deliveries(spark, input_folder, out, pending)
+        done = read_or_empty(spark, f"{out}/deliveries", DELIVERY_SCHEMA)
+    waiting = pending.join(done.select("batch_id"), "batch_id", "left_anti")
+    zeros = [F.lit(0).cast("bigint").alias(c) for c in LINE_COUNTS]
+    return done.drop("loaded_at").unionByName(waiting.select("*", *zeros))
+
+
+def load_deliveries(spark: SparkSession, input_folder: str, out: str, pending: DataFrame) -> None:
+    """Write the tables of the pending deliveries whose lines are there, then record these deliveries."""
+    lines = join_small(read_table(spark, input_folder, "scoring_lines"), pending.select("batch_id"), ["batch_id"], "left_semi")
+    lines = stage_table(classify_reading_lines(lines), "classified-lines")
+    outcome = F.col("outcome")
+    counts = lines.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(outcome == "blank").alias("blank"),
+        F.count_if(outcome == "parsed").alias("parsed"),
+        F.count_if(~outcome.isin("blank", "parsed")).alias("quarantined"),
+    )
+    loaded = pending.filter("status = 'loaded'").select("batch_id")
+    readings = first_lines(join_small(lines.filter(outcome == "parsed"), loaded, ["batch_id"], "left_semi"))
+    write_partitions(readings, f"{out}/readings", ["batch_id"])
+    bad = lines.filter(~outcome.isin("blank", "parsed")).select("batch_id", "line_no", "line", outcome.alias("reason"))
+    write_partitions(bad, f"{out}/quarantine", ["batch_id"])
+    labels = parse_labels_op(join_small(read_table(spark, input_folder, "label_lines"), loaded, ["batch_id"], "left_semi"))
+    labels = stage_table(labels, "labels")
+    write_partitions(labels, f"{out}/labels", ["batch_id"])
+
+    written = join_small(read_or_empty(spark, f"{out}/readings", "batch_id bigint"), loaded, ["batch_id"], "left_semi")
+    found = pending.join(counts, "batch_id")
+    for part, name in ((written, "rows"), (labels, "labels")):
+        found = found.join(part.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name)), "batch_id", "left")
+    record = found.select(
+        "batch_id", "reading_file", "status", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in LINE_COUNTS],
+        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp").alias("loaded_at"),
+    )
+    record.write.mode("append").parquet(f"{out}/deliveries")
 
 
 _WS = r"[ \t\r\n\f\x0B]"
@@ -222,6 +236,12 @@ WHERE batch_id IN (SELECT batch_id FROM ({FIRST_DELIVERIES_SQL}))
 QUALIFY row_number() OVER (PARTITION BY batch_id, unit, time ORDER BY line_no) = 1
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT q.batch_id, q.reason, b.received_at, count(*) AS lines
+FROM ({QUARANTINE_SERVICE_LINES_SQL}) q LEFT JOIN batches b USING (batch_id)
+GROUP BY q.batch_id, q.reason, b.received_at
+"""
+
 LABEL_COVERAGE_SQL = f"""
 WITH f AS ({FIRST_DELIVERIES_SQL}),
 u AS (SELECT DISTINCT batch_id, unit FROM ({CLEAN_SERVICE_READINGS_SQL})),

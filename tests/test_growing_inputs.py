@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fleetwear.operators.cleaning import normalize_history
-from fleetwear.plans import curation, history, scoring, training
+from fleetwear.operators.cleaning import first_deliveries, normalize_history
+from fleetwear.plans import curation, history, intake, scoring, training
 from fleetwear.sources.sinks import write_partitions
 from fleetwear.sources.text import parse_reading_lines, quarantine_reading_lines
 from fleetwear.streaming.ingest import stream_run_history_ingest
@@ -40,18 +44,70 @@ def test_line_separators_do_not_end_numbers(spark):
     assert {r["reason"] for r in quarantine_reading_lines(df).collect()} == {"not_numeric"}
 
 
-def test_merge_survives_a_stop_and_gathers_its_parts(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(curation, "PARTS_PER_LEVEL", 3)
+def test_merge_survives_a_stop(spark, odd, tmp_path):
     raw = spark.read.parquet(f"{odd}/run_histories.parquet").filter("unit % 9 = 0")
     rows, store = normalize_history(raw), str(tmp_path / "store")
     for i in range(5):
         curation.merge_rows(spark, store, rows.filter(F.pmod(F.hash("logged_at", "s2"), F.lit(5)) == i))
-    # A merge that stopped before its commit: its part must not count.
-    rows.withColumn("s2", F.lit(-1.0)).write.parquet(f"{store}/parts/unfinished")
+    # A merge that stopped before it was recorded: its rows must not count.
+    rows.withColumn("s2", F.lit(-1.0)).write.parquet(f"{store}/slices/unfinished")
     table = curation.curated(spark, store)
     expected = history.clean_histories(raw)
     assert table.exceptAll(expected).count() == 0 and table.count() == expected.count() > 0
-    assert curation.read_commits(spark, store).agg(F.max("level")).first()[0] == 1
+
+
+def ledger(spark, store: str) -> list[tuple]:
+    return sorted(tuple(r) for r in curation.read_ledger(spark, store).select("slice_id", "rows", "merged_at").collect())
+
+
+def test_ledger_counts_new_rows_after_stops_reruns_and_late_rows(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/run_histories.parquet").filter("unit % 5 = 0")
+    folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    late = F.pmod(F.hash("time", "logged_at"), F.lit(4)) == 0
+    rows.filter(~late).write.parquet(f"{folder}/run_histories.parquet")
+    curation.run_merge(spark, folder, store, slice_days=90, max_slices=1)
+    assert [r[0] for r in ledger(spark, store)] == [1]
+    curation.run_merge(spark, folder, store, slice_days=90)
+    done = ledger(spark, store)
+    assert len(done) > 1 and sum(r[1] for r in done) == rows.filter(~late).count()
+    assert [r[2] for r in done] == sorted(r[2] for r in done)
+    curation.run_merge(spark, folder, store)
+    assert ledger(spark, store) == done
+    rows.filter(late).write.mode("append").parquet(f"{folder}/run_histories.parquet")
+    merged = curation.run_merge(spark, folder, store)
+    more = ledger(spark, store)
+    assert more[: len(done)] == done and sum(r[1] for r in more[len(done) :]) == rows.filter(late).count()
+    assert merged.exceptAll(history.cleaned(spark, folder)).count() == 0
+
+
+def test_short_histories_are_merged_in_two_slices(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/run_histories.parquet").orderBy("logged_at").limit(20)
+    rows.write.parquet(f"{tmp_path}/run_histories.parquet")
+    assert [r["rows"] > 0 for r in curation.merge_run_histories_ledger(spark, str(tmp_path)).collect()] == [True, True]
+
+
+def add_rows(spark, table, path: str, name: str) -> None:
+    """Add rows to a table's folder without the session's writers, as another program does."""
+    pq.write_table(pa.Table.from_pandas(table.toPandas(), preserve_index=False), f"{path}/{name}.parquet",
+                   coerce_timestamps="us")
+
+
+def test_deliveries_added_by_another_program_are_loaded_and_scored(spark, odd, tmp_path):
+    folder = str(tmp_path / "tables")
+    read = lambda name: spark.read.parquet(f"{odd}/{name}.parquet")
+    ids = [r["batch_id"] for r in first_deliveries(read("batches")).orderBy("batch_id").limit(2).collect()]
+    for name in ("batches", "scoring_lines", "label_lines"):
+        os.makedirs(f"{folder}/{name}.parquet")
+    model = training.trained(spark, odd).model_path
+    for i in ids:
+        for name in ("batches", "scoring_lines", "label_lines"):
+            add_rows(spark, read(name).filter(F.col("batch_id") == i), f"{folder}/{name}.parquet", f"part-{i}")
+        report = intake.run_intake(spark, folder, str(tmp_path / "intake"))
+        scored = scoring.run_scoring(spark, folder, model, str(tmp_path / "scored"))
+    readings = spark.read.parquet(f"{tmp_path}/intake/readings")
+    expected = intake.clean_service_readings(spark, odd).filter(F.col("batch_id").isin(ids))
+    assert readings.count() == expected.count() == report.agg(F.sum("rows")).first()[0]
+    assert {r[0] for r in scored.select("batch_id").distinct().collect()} == set(ids)
 
 
 def test_scoring_stream_reads_parts_and_late_delivery_rows(spark, odd, tmp_path):

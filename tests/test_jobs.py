@@ -90,7 +90,7 @@ def test_intake_job_loads_each_file_once(spark, folder):
     assert same_rows(readings.select(*cols), intake.clean_service_readings(spark, folder))
     before = readings.select(*cols).collect()
     intake.run_intake(spark, folder, out)
-    assert spark.read.parquet(f"{out}/loaded_files").count() == loaded
+    assert spark.read.parquet(f"{out}/deliveries").filter("status = 'loaded'").count() == loaded
     after = spark.read.parquet(f"{out}/readings").select(*cols)
     assert same_rows(after, spark.createDataFrame(before, after.schema))
 

@@ -272,13 +272,15 @@ def test_join_small_falls_back_beyond_the_bound(spark):
 
     big = spark.range(1000).withColumn("k", F.col("id") % 10)
     small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        broadcast = join_small(big, small, ["k"])
-        shuffled = join_small(big, small, ["k"], max_rows=5)
-        assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().sparkPlan().toString()
-        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().sparkPlan().toString()
-        assert sorted(tuple(r) for r in broadcast.collect()) == sorted(tuple(r) for r in shuffled.collect())
+        joined = join_small(big, small, ["k"])
+        assert "BroadcastHashJoin" in plan(joined)
+        rows = sorted(tuple(r) for r in joined.collect())
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+        joined = join_small(big, small, ["k"])
+        assert "BroadcastHashJoin" not in plan(joined)
+        assert sorted(tuple(r) for r in joined.collect()) == rows
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
