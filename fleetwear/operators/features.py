@@ -99,11 +99,37 @@ def build_features(scaled: DataFrame, flat: list[str], keys: list[str] | None =
     return out
 
 
+def rolled(name: str, window: int) -> str:
+    """The name of a feature in a table that holds rolling statistics of several lengths."""
+    return f"{name}_{window}" if "_roll_" in name else name
+
+
+def features_by_window(scaled: DataFrame, flat: list[str], windows: list[int], carry: list[str],
+                       keys: list[str] | None = None, order: str = "time",
+                       chunk_cycles: int = DEFAULT_CHUNK_CYCLES) -> DataFrame:
+    """``keys, time, carry...`` and the model features with rolling statistics of several lengths.
+
+    All lengths come from one pass over the readings. Rolling features carry their length
+    (``rolled``), and ``usable_<length>`` tells whether a row has all features of that length.
+    """
+    keys = keys or ["unit"]
+    names = feature_names(flat)
+    w = ChunkedWindow(keys, order, max(*windows, SLOPE_WINDOW + 1) - 1, chunk_cycles)
+    framed = w.prepare(scaled.select(*keys, order, *carry, *SETTINGS, *SENSORS))
+    exprs = {c: F.col(c) for c in names if c in SETTINGS + SENSORS}
+    for s in SENSORS:
+        for size in windows:
+            exprs[rolled(f"{s}_roll_mean", size)], exprs[rolled(f"{s}_roll_std", size)] = _rolling(w, s, size)
+        if f"{s}_delta" in names:
+            exprs[f"{s}_delta"], exprs[f"{s}_slope"] = _delta(w, s), _slope(w, s, SLOPE_WINDOW)
+    out = w.finish(framed.select(*keys, order, *carry, "_chunk", "_halo", *[e.alias(n) for n, e in exprs.items()]))
+    return out.select("*", *[complete(*[rolled(n, size) for n in names]).alias(f"usable_{size}") for size in windows])
+
+
 def complete(*columns: str) -> Column:
     """True when none of ``columns`` is NULL.
 
     Written as one array predicate instead of a NULL test per column: with a hundred
     window columns, per-column tests make the optimizer's constraint inference explode.
     """
-    values = F.array(*[F.col(c).cast("double") for c in columns])
-    return F.size(F.array_compact(values)) == F.lit(len(columns))
+    return ~F.array_contains(F.array(*[F.col(c).isNull() for c in columns]), True)

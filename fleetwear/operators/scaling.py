@@ -27,20 +27,24 @@ SCALER_SCHEMA = T.StructType(
 )
 
 
-def _unpivot(one_row: DataFrame, columns: list[str], fields: list[str], name_col: str) -> DataFrame:
-    """Turn one wide aggregate row with ``<field>_<column>`` entries into one row per column."""
+def unpivot(wide: DataFrame, columns: list[str], fields: list[str], name_col: str,
+            group: list[str] | None = None) -> DataFrame:
+    """Turn wide aggregate rows with ``<field>_<column>`` entries into one row per column."""
     packed = F.array(
         *[
             F.struct(F.lit(c).alias(name_col), *[F.col(f"{f}_{c}").alias(f) for f in fields])
             for c in columns
         ]
     )
-    return one_row.select(F.inline(packed))
+    return wide.select(*(group or []), F.inline(packed))
 
 
-def fit_scaler(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Statistics per column: ``column_name, mean, scale, min, max`` (one partial aggregate)."""
-    columns = columns or MEASURES
+def fit_scaler(df: DataFrame, columns: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
+    """Statistics per column: ``column_name, mean, scale, min, max`` (one partial aggregate).
+
+    With ``group`` they are fitted within each of its values, which lead the columns.
+    """
+    columns, group = columns or MEASURES, group or []
     aggs = []
     for c in columns:
         x = F.col(c)
@@ -50,10 +54,11 @@ def fit_scaler(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             F.min(x).alias(f"min_{c}"),
             F.max(x).alias(f"max_{c}"),
         ]
-    wide = df.agg(*aggs)
-    long = _unpivot(wide, columns, ["avg", "sd", "min", "max"], "column_name")
+    wide = df.groupBy(*group).agg(*aggs)
+    long = unpivot(wide, columns, ["avg", "sd", "min", "max"], "column_name", group)
     constant = F.col("min") == F.col("max")
     return long.select(
+        *group,
         "column_name",
         F.when(constant, F.col("min")).otherwise(F.col("avg")).alias("mean"),
         F.when(F.col("min").isNull() | constant, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"),
@@ -102,12 +107,12 @@ def sensor_stddev(scaled: DataFrame, sensors: list[str] | None = None) -> DataFr
     """Sample deviation of each scaled sensor: ``sensor, stddev`` (NULL under two values)."""
     sensors = sensors or SENSORS
     wide = scaled.agg(*[F.stddev_samp(c).alias(f"sd_{c}") for c in sensors])
-    return _unpivot(wide, sensors, ["sd"], "sensor").withColumnRenamed("sd", "stddev")
+    return unpivot(wide, sensors, ["sd"], "sensor").withColumnRenamed("sd", "stddev")
 
 
-def flat_sensors(stddev: DataFrame, threshold: float = FLAT_THRESHOLD) -> DataFrame:
+def flat_sensors(stddev: DataFrame, threshold: float = FLAT_THRESHOLD, group: list[str] | None = None) -> DataFrame:
     """Sensors whose scaled sample deviation is strictly below ``threshold`` or undefined."""
-    return stddev.filter(F.col("stddev").isNull() | (F.col("stddev") < threshold)).select("sensor")
+    return stddev.filter(F.col("stddev").isNull() | (F.col("stddev") < threshold)).select(*(group or []), "sensor")
 
 
 def flat_sensor_list(stddev: DataFrame, threshold: float = FLAT_THRESHOLD) -> list[str]:

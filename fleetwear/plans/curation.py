@@ -39,19 +39,28 @@ def read_ledger(spark: SparkSession, store: str) -> DataFrame:
     return read_or_empty(spark, f"{store.rstrip('/')}/ledger", LEDGER_SCHEMA)
 
 
+def last_slice(ledger: DataFrame) -> int:
+    return ledger.agg(F.max("slice_id")).first()[0] or 0
+
+
 def merge_rows(spark: SparkSession, store: str, rows: DataFrame, count: int | None = None,
-               arrival: tuple[int, int, int] | None = None) -> None:
+               slice_id: int | None = None, arrival: tuple[int | None, ...] = (None, None, None)) -> None:
     """Upsert normalized history rows into ``store`` as one slice.
 
-    ``count`` is the number of rows that are new, all of them by default.
+    ``count`` is the number of rows that are new, all of them by default; ``slice_id`` follows the
+    last one by default.
     """
     folder = uuid.uuid4().hex
     resolved = resolve_latest(rows).select(*HISTORY_COLUMNS, CONFLICT)
     resolved.write.parquet(f"{store.rstrip('/')}/slices/{folder}")
-    last = read_ledger(spark, store).agg(F.max("slice_id")).first()[0] or 0
-    entry = (last + 1, None, rows.count() if count is None else count, folder, *(arrival or (None, None, None)))
-    entry = spark.createDataFrame([entry], LEDGER_SCHEMA).withColumn("merged_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/ledger")
+    entry = {
+        "slice_id": F.lit(slice_id or last_slice(read_ledger(spark, store)) + 1), "merged_at": F.current_timestamp(),
+        "rows": F.lit(rows.count() if count is None else count), "folder": F.lit(folder),
+        **{name: F.lit(value) for name, value in zip(("arrival", "origin", "width"), arrival)},
+    }
+    types = dict(field.split() for field in LEDGER_SCHEMA.split(", "))
+    entry = spark.range(1).coalesce(1).select(*[column.cast(types[name]).alias(name) for name, column in entry.items()])
+    entry.write.mode("append").parquet(f"{store.rstrip('/')}/ledger")
 
 
 def curated(spark: SparkSession, store: str) -> DataFrame:
@@ -92,10 +101,11 @@ def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: in
     merged = ledger.groupBy("arrival").agg(F.sum("rows").alias("merged"))
     new = F.col("found") - F.coalesce("merged", F.lit(0))
     open_slices = found.join(merged, "arrival", "left").select("arrival", new.alias("new")).filter("new > 0")
-    for number, count in sorted(tuple(r) for r in open_slices.collect())[:max_slices]:
+    open_slices = sorted(tuple(r) for r in open_slices.collect())[:max_slices]
+    for slice_id, (number, count) in enumerate(open_slices, last_slice(ledger) + 1):
         low, high = (F.timestamp_micros(F.lit(origin + n * width)) for n in (number, number + 1))
         rows = raw.filter((F.col("logged_at") >= low) & (F.col("logged_at") < high))
-        merge_rows(spark, store, normalize_history(rows), count, (number, origin, width))
+        merge_rows(spark, store, normalize_history(rows), count, slice_id, (number, origin, width))
     return curated(spark, store)
 
 

@@ -125,18 +125,22 @@ def prepare_training_data(spark: SparkSession, folder: str, fleet_id: int | None
     with _LOCK:
         if key in _DATA:
             return _DATA[key]
-    prefer_fast_planning(spark)
-    rows = for_fleet(labelled_session_histories(spark, folder), fleet_id)
+    data = prepare_rows(for_fleet(labelled_session_histories(spark, folder), fleet_id))
+    with _LOCK:
+        _DATA[key] = data
+    return data
+
+
+def prepare_rows(rows: DataFrame) -> TrainingData:
+    """Scaler, flat sensors and features of labelled rows (``unit, time, rul, op1..s21``)."""
+    prefer_fast_planning(rows.sparkSession)
     stats = stage_table(fit_scaler_op(rows), "scaler")
     scaler = Scaler.from_frame(stats)
     scaled = apply_scaler_op(rows, scaler)
     stddev = stage_table(sensor_stddev_op(scaled), "deviations")
     flat = flat_sensor_list(stddev)
     feats = stage_table(build_features(scaled, flat, carry=[RUL]), "features")
-    data = TrainingData(rows, stats, scaler, scaled, stddev, flat, feats, feature_names(flat))
-    with _LOCK:
-        _DATA[key] = data
-    return data
+    return TrainingData(rows, stats, scaler, scaled, stddev, flat, feats, feature_names(flat))
 
 
 def labelled_session_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +177,11 @@ def run_training(spark: SparkSession, input_folder: str, output_folder: str,
     Written: ``model/`` (bundle), ``scaler/``, ``feature_importances/``,
     ``holdout_predictions/``, ``unit_errors/``, ``metrics/``.
     """
-    data = prepare_training_data(spark, input_folder, spec.fleet_id)
+    return train_and_save(spark, prepare_training_data(spark, input_folder, spec.fleet_id), output_folder, spec)
+
+
+def train_and_save(spark: SparkSession, data: TrainingData, output_folder: str, spec: TrainingSpec) -> TrainingResult:
+    """Fit and evaluate a forest on prepared data and write what ``run_training`` names."""
     out = output_folder.rstrip("/")
     split = holdout_split_op(data.features, spec.test_fraction, spec.seed, spec.split_by)
     train = split.filter(F.col(SPLIT) == "train")
