@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwear.functions import nan_to_null
 from fleetwear.schema import KEYS, MEASURES
 
 CONFLICT = "conflict"
@@ -20,13 +19,9 @@ HISTORY_COLUMNS = KEYS + MEASURES + ["fleet_id", "logged_at"]
 
 def normalize_history(df: DataFrame) -> DataFrame:
     """Project raw run histories onto the curated columns, with NaN read as NULL."""
-    return df.select(
-        F.col("unit").cast("bigint").alias("unit"),
-        F.col("time").cast("bigint").alias("time"),
-        *[nan_to_null(F.col(c).cast("double")).alias(c) for c in MEASURES],
-        F.col("fleet_id").cast("bigint").alias("fleet_id"),
-        F.col("logged_at"),
-    )
+    numbers = [f"nullif(CAST({c} AS DOUBLE), double('NaN')) AS {c}" for c in MEASURES]
+    longs = {c: f"CAST({c} AS BIGINT) AS {c}" for c in ("unit", "time", "fleet_id")}
+    return df.selectExpr(longs["unit"], longs["time"], *numbers, longs["fleet_id"], "logged_at")
 
 
 def resolve_latest(rows: DataFrame, keys: list[str] | None = None, order: str = "logged_at") -> DataFrame:

@@ -13,28 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwear.operators.windows import DEFAULT_CHUNK_CYCLES, ChunkedWindow
+from fleetwear.operators.windows import CHUNK, DEFAULT_CHUNK_CYCLES, HALO, ChunkedWindow
 from fleetwear.schema import ROLL_WINDOW, SENSORS, SETTINGS, SLOPE_WINDOW, feature_names
 
 LOOKBACK = max(ROLL_WINDOW, SLOPE_WINDOW + 1) - 1
 
+# The expressions are SQL text: a hundred features then take one call to Spark, not thousands.
 
-def _rolling(window: ChunkedWindow, c: str, size: int) -> tuple[Column, Column]:
-    frame = window.spec().rowsBetween(-(size - 1), 0)
-    full = F.count(F.col(c)).over(frame) == size
-    mean = F.when(full, F.avg(c).over(frame))
-    std = F.when(full, F.stddev_samp(c).over(frame))
-    return mean, std
 
+def _rolling(window: ChunkedWindow, c: str, size: int) -> tuple[str, str]:
+    frame = window.over(size - 1)
+    full = f"CASE WHEN count({c}) {frame} = {size} THEN"
+    return f"{full} avg({c}) {frame} END", f"{full} stddev_samp({c}) {frame} END"
 
-def _delta(window: ChunkedWindow, c: str) -> Column:
-    return F.col(c) - F.lag(c, 1).over(window.spec())
 
+def _delta(window: ChunkedWindow, c: str) -> str:
+    return f"{c} - lag({c}, 1) {window.over()}"
 
-def _slope(window: ChunkedWindow, c: str, size: int) -> Column:
-    frame = window.spec().rowsBetween(-size, 0)
-    full = F.count(F.col(c)).over(frame) == size + 1
-    return F.when(full, (F.col(c) - F.lag(c, size).over(window.spec())) / F.lit(float(size)))
+
+def _slope(window: ChunkedWindow, c: str, size: int) -> str:
+    change = f"({c} - lag({c}, {size}) {window.over()}) / {size}D"
+    return f"CASE WHEN count({c}) {window.over(size)} = {size + 1} THEN {change} END"
 
 
 def rolling_profile(scaled: DataFrame, keys: list[str] | None = None, order: str = "time",
@@ -44,12 +43,11 @@ def rolling_profile(scaled: DataFrame, keys: list[str] | None = None, order: str
     sensors = sensors or SENSORS
     w = ChunkedWindow(keys, order, ROLL_WINDOW - 1, chunk_cycles)
     framed = w.prepare(scaled.select(*keys, order, *sensors))
-    cols = []
-    for s in sensors:
-        mean, std = _rolling(w, s, ROLL_WINDOW)
-        cols.append(F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value"),
-                             mean.alias("roll_mean"), std.alias("roll_std")))
-    wide = w.finish(framed.select(*keys, order, "_chunk", "_halo", F.array(*cols).alias("_p")))
+    rows = []
+    for c in sensors:
+        mean, std = _rolling(w, c, ROLL_WINDOW)
+        rows.append(f"struct('{c}' AS sensor, {c} AS value, {mean} AS roll_mean, {std} AS roll_std)")
+    wide = w.finish(framed.selectExpr(*keys, order, CHUNK, HALO, f"array({', '.join(rows)}) AS _p"))
     return wide.select(*keys, order, F.inline("_p"))
 
 
@@ -60,11 +58,10 @@ def trend_features(scaled: DataFrame, flat: list[str], keys: list[str] | None =
     survivors = [s for s in SENSORS if s not in set(flat)]
     w = ChunkedWindow(keys, order, SLOPE_WINDOW, chunk_cycles)
     framed = w.prepare(scaled.select(*keys, order, *survivors))
-    cols = [
-        F.struct(F.lit(s).alias("sensor"), _delta(w, s).alias("delta"), _slope(w, s, SLOPE_WINDOW).alias("slope"))
-        for s in survivors
+    rows = [
+        f"struct('{c}' AS sensor, {_delta(w, c)} AS delta, {_slope(w, c, SLOPE_WINDOW)} AS slope)" for c in survivors
     ]
-    wide = w.finish(framed.select(*keys, order, "_chunk", "_halo", F.array(*cols).alias("_p")))
+    wide = w.finish(framed.selectExpr(*keys, order, CHUNK, HALO, f"array({', '.join(rows)}) AS _p"))
     return wide.select(*keys, order, F.inline("_p"))
 
 
@@ -76,29 +73,29 @@ def build_features(scaled: DataFrame, flat: list[str], keys: list[str] | None =
     ``carry`` columns (such as the label) pass through. With ``drop_incomplete`` rows with
     any missing feature are removed, so each engine starts at its fifth row.
     """
-    keys = keys or ["unit"]
-    carry = carry or []
-    flat_set = set(flat)
-    survivors = [s for s in SENSORS if s not in flat_set]
+    keys, carry = keys or ["unit"], carry or []
     w = ChunkedWindow(keys, order, LOOKBACK, chunk_cycles)
     framed = w.prepare(scaled.select(*keys, order, *carry, *SETTINGS, *SENSORS))
-    exprs: dict[str, Column] = {c: F.col(c) for c in SETTINGS + survivors}
-    for s in SENSORS:
-        mean, std = _rolling(w, s, ROLL_WINDOW)
-        exprs[f"{s}_roll_mean"] = mean
-        exprs[f"{s}_roll_std"] = std
-    for s in survivors:
-        exprs[f"{s}_delta"] = _delta(w, s)
-        exprs[f"{s}_slope"] = _slope(w, s, SLOPE_WINDOW)
     names = feature_names(flat)
-    out = w.finish(
-        framed.select(*keys, order, *carry, "_chunk", "_halo", *[exprs[n].alias(n) for n in names])
-    )
+    exprs = _expressions(w, names, [ROLL_WINDOW])
+    out = w.finish(framed.selectExpr(*keys, order, *carry, CHUNK, HALO, *[f"{exprs[(n, ROLL_WINDOW)]} AS {n}" for n in names]))
     if drop_incomplete:
         out = out.filter(complete(*keys, order, *carry, *names))
     return out
 
 
+def _expressions(w: ChunkedWindow, names: list[str], windows: list[int]) -> dict[tuple[str, int], str]:
+    """The SQL of each model feature, by name and length of the rolling window."""
+    found = {}
+    for size in windows:
+        for c in SETTINGS + SENSORS:
+            found[c, size] = c
+        for c in SENSORS:
+            found[f"{c}_roll_mean", size], found[f"{c}_roll_std", size] = _rolling(w, c, size)
+            found[f"{c}_delta", size], found[f"{c}_slope", size] = _delta(w, c), _slope(w, c, SLOPE_WINDOW)
+    return {(n, size): found[n, size] for n in names for size in windows}
+
+
 def rolled(name: str, window: int) -> str:
     """The name of a feature in a table that holds rolling statistics of several lengths."""
     return f"{name}_{window}" if "_roll_" in name else name
@@ -116,13 +113,8 @@ def features_by_window(scaled: DataFrame, flat: list[str], windows: list[int], c
     names = feature_names(flat)
     w = ChunkedWindow(keys, order, max(*windows, SLOPE_WINDOW + 1) - 1, chunk_cycles)
     framed = w.prepare(scaled.select(*keys, order, *carry, *SETTINGS, *SENSORS))
-    exprs = {c: F.col(c) for c in names if c in SETTINGS + SENSORS}
-    for s in SENSORS:
-        for size in windows:
-            exprs[rolled(f"{s}_roll_mean", size)], exprs[rolled(f"{s}_roll_std", size)] = _rolling(w, s, size)
-        if f"{s}_delta" in names:
-            exprs[f"{s}_delta"], exprs[f"{s}_slope"] = _delta(w, s), _slope(w, s, SLOPE_WINDOW)
-    out = w.finish(framed.select(*keys, order, *carry, "_chunk", "_halo", *[e.alias(n) for n, e in exprs.items()]))
+    exprs = {rolled(n, size): e for (n, size), e in _expressions(w, names, windows).items()}
+    out = w.finish(framed.selectExpr(*keys, order, *carry, CHUNK, HALO, *[f"{e} AS {n}" for n, e in exprs.items()]))
     return out.select("*", *[complete(*[rolled(n, size) for n in names]).alias(f"usable_{size}") for size in windows])
 
 
@@ -132,4 +124,4 @@ def complete(*columns: str) -> Column:
     Written as one array predicate instead of a NULL test per column: with a hundred
     window columns, per-column tests make the optimizer's constraint inference explode.
     """
-    return ~F.array_contains(F.array(*[F.col(c).isNull() for c in columns]), True)
+    return F.expr(f"NOT array_contains(array({', '.join(f'{c} IS NULL' for c in columns)}), true)")

@@ -30,13 +30,8 @@ SCALER_SCHEMA = T.StructType(
 def unpivot(wide: DataFrame, columns: list[str], fields: list[str], name_col: str,
             group: list[str] | None = None) -> DataFrame:
     """Turn wide aggregate rows with ``<field>_<column>`` entries into one row per column."""
-    packed = F.array(
-        *[
-            F.struct(F.lit(c).alias(name_col), *[F.col(f"{f}_{c}").alias(f) for f in fields])
-            for c in columns
-        ]
-    )
-    return wide.select(*(group or []), F.inline(packed))
+    rows = [f"struct('{c}' AS {name_col}, {', '.join(f'{f}_{c} AS {f}' for f in fields)})" for c in columns]
+    return wide.selectExpr(*(group or []), f"inline(array({', '.join(rows)}))")
 
 
 def fit_scaler(df: DataFrame, columns: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
@@ -45,15 +40,8 @@ def fit_scaler(df: DataFrame, columns: list[str] | None = None, group: list[str]
     With ``group`` they are fitted within each of its values, which lead the columns.
     """
     columns, group = columns or MEASURES, group or []
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        aggs += [
-            F.avg(x).alias(f"avg_{c}"),
-            F.stddev_pop(x).alias(f"sd_{c}"),
-            F.min(x).alias(f"min_{c}"),
-            F.max(x).alias(f"max_{c}"),
-        ]
+    statistics = {"avg": "avg", "sd": "stddev_pop", "min": "min", "max": "max"}
+    aggs = [F.expr(f"{f}({c}) AS {name}_{c}") for c in columns for name, f in statistics.items()]
     wide = df.groupBy(*group).agg(*aggs)
     long = unpivot(wide, columns, ["avg", "sd", "min", "max"], "column_name", group)
     constant = F.col("min") == F.col("max")
@@ -86,12 +74,10 @@ class Scaler:
     def columns(self) -> list[str]:
         return [c for c, _, _ in self.stats]
 
-    def expressions(self) -> dict[str, F.Column]:
-        out = {}
-        for c, mean, scale in self.stats:
-            mean_lit = F.lit(mean).cast("double")
-            out[c] = ((F.col(c) - mean_lit) / F.lit(float(scale))).alias(c)
-        return out
+    def expressions(self) -> dict[str, str]:
+        """The SQL that scales each fitted column; NULL where no mean could be fitted."""
+        number = lambda x: "CAST(NULL AS DOUBLE)" if x is None else f"{float(x)!r}D"
+        return {c: f"({c} - {number(mean)}) / {number(scale)} AS {c}" for c, mean, scale in self.stats}
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:
@@ -100,7 +86,7 @@ def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:
     The statistics are literals in one projection, so scaling fuses into the scan's code.
     """
     exprs = scaler.expressions()
-    return df.select(*[exprs.get(c, F.col(c)) for c in df.columns])
+    return df.selectExpr(*[exprs.get(c, f"`{c}`") for c in df.columns])
 
 
 def sensor_stddev(scaled: DataFrame, sensors: list[str] | None = None) -> DataFrame:

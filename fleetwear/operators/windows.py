@@ -92,6 +92,11 @@ class ChunkedWindow:
         """Window by key and chunk, ordered by ``order``; add a frame with ``rowsBetween``."""
         return Window.partitionBy(*self.keys, CHUNK).orderBy(self.order)
 
+    def over(self, preceding: int | None = None) -> str:
+        """The same window as SQL text, with a frame of the row and ``preceding`` rows before it."""
+        frame = "" if preceding is None else f" ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW"
+        return f"OVER (PARTITION BY {', '.join([*self.keys, CHUNK])} ORDER BY {self.order}{frame})"
+
     @staticmethod
     def finish(df: DataFrame) -> DataFrame:
         """Drop halo copies and helper columns after the window expressions are evaluated."""

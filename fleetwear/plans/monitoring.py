@@ -7,13 +7,13 @@ their predictions are trusted: ``service_drift`` compares whole deliveries colum
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.operators.conditions import CONDITION, fit_by_condition, flat_by_condition, scale_by_condition, with_condition
 from fleetwear.operators.joins import join_small
 from fleetwear.operators.scaling import fit_scaler, unpivot
-from fleetwear.operators.windows import ChunkedWindow
+from fleetwear.operators.windows import CHUNK, HALO, ChunkedWindow
 from fleetwear.plans import intake
 from fleetwear.plans.history import CLEAN_RUN_HISTORIES_SQL, cleaned
 from fleetwear.schema import MEASURES, ROLL_WINDOW, SENSORS
@@ -36,13 +36,13 @@ def drift(readings: DataFrame, histories: DataFrame) -> DataFrame:
     """
     stats = stage_table(fit_scaler(histories, MEASURES, ["fleet_id"]), "fleet-statistics")
     ranges = stats.groupBy("fleet_id").agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col(f))).alias(f"_{f}_{c}") for c in MEASURES for f in ("min", "max")]
+        *[F.expr(f"max({f}) FILTER (WHERE column_name = '{c}') AS _{f}_{c}") for c in MEASURES for f in ("min", "max")]
     )
     joined = join_small(readings, ranges, ["fleet_id"], "left")
-    outside = lambda c: (F.col(c) < F.col(f"_min_{c}")) | (F.col(c) > F.col(f"_max_{c}"))
+    outside = lambda c: f"count_if({c} < _min_{c} OR {c} > _max_{c})"
     wide = joined.groupBy("batch_id", "fleet_id").agg(*[
-        f.alias(f"{name}_{c}") for c in MEASURES
-        for name, f in (("n", F.count(c)), ("mean", F.avg(c)), ("outside", F.count_if(outside(c))))
+        F.expr(f"{f} AS {name}_{c}") for c in MEASURES
+        for name, f in (("n", f"count({c})"), ("mean", f"avg({c})"), ("outside", outside(c)))
     ])
     long = unpivot(wide, MEASURES, ["n", "mean", "outside"], "column_name", ["batch_id", "fleet_id"])
     fleet = stats.select("fleet_id", "column_name", F.col("mean").alias("fleet_mean"),
@@ -61,13 +61,12 @@ def jumps(scaled: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
     """``keys, time, carry...`` and, for each sensor, its scaled value minus its trailing mean."""
     w = ChunkedWindow(keys, "time", ROLL_WINDOW - 1)
     framed = w.prepare(scaled.select(*keys, "time", *carry, *[f"{s}_scaled" for s in SENSORS]))
-    frame = w.spec().rowsBetween(1 - ROLL_WINDOW, 0)
-
-    def jump(s: str) -> Column:
-        value = F.col(f"{s}_scaled")
-        return F.when(F.count(value).over(frame) == ROLL_WINDOW, value - F.avg(value).over(frame)).alias(f"{s}_jump")
-
-    return w.finish(framed.select(*keys, "time", *carry, "_chunk", "_halo", *map(jump, SENSORS)))
+    frame = w.over(ROLL_WINDOW - 1)
+    full = lambda x: f"count({x}) {frame} = {ROLL_WINDOW}"
+    moved = [
+        f"CASE WHEN {full(f'{s}_scaled')} THEN {s}_scaled - avg({s}_scaled) {frame} END AS {s}_jump" for s in SENSORS
+    ]
+    return w.finish(framed.selectExpr(*keys, "time", *carry, CHUNK, HALO, *moved))
 
 
 def run_anomaly_check(spark: SparkSession, folder: str, output_folder: str, limit: float = 3.0) -> DataFrame:
@@ -84,7 +83,7 @@ def run_anomaly_check(spark: SparkSession, folder: str, output_folder: str, limi
     past = scale_by_condition(histories, stats)
     flat = flat_by_condition(past)
     spreads = jumps(past, ["fleet_id", "unit"], []).groupBy("fleet_id").agg(
-        *[F.stddev_pop(f"{s}_jump").alias(f"spread_{s}") for s in SENSORS]
+        *[F.expr(f"stddev_pop({s}_jump) AS spread_{s}") for s in SENSORS]
     )
     spreads = unpivot(spreads, SENSORS, ["spread"], "sensor", ["fleet_id"]).join(flat, ["fleet_id", "sensor"], "left_anti")
     spreads = stage_table(spreads.filter("spread >= 1e-9"), "jump-spreads")
@@ -93,12 +92,12 @@ def run_anomaly_check(spark: SparkSession, folder: str, output_folder: str, limi
     unknown = readings.join(stats.select("fleet_id", CONDITION).distinct(), ["fleet_id", CONDITION], "left_anti")
     write_table(unknown.select("batch_id", "unit", "time", "fleet_id", CONDITION), f"{out}/unknown_conditions")
     moved = jumps(scale_by_condition(readings, stats), ["batch_id", "unit"], ["fleet_id"])
-    long = moved.select("batch_id", "unit", "time", "fleet_id", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("sensor"), F.col(f"{s}_jump").alias("jump")) for s in SENSORS
-    ])))
+    long = unpivot(moved.withColumnsRenamed({f"{s}_jump": f"jump_{s}" for s in SENSORS}), SENSORS, ["jump"], "sensor",
+                   ["batch_id", "unit", "time", "fleet_id"])
     score = F.col("jump") / F.col("spread")
     found = join_small(long, spreads, ["fleet_id", "sensor"]).withColumn("score", score).filter(F.abs("score") > limit)
-    values = readings.select("batch_id", "unit", "time", F.create_map(*[x for s in SENSORS for x in (F.lit(s), F.col(s))]).alias("_v"))
+    by_name = ", ".join(f"'{s}', {s}" for s in SENSORS)
+    values = readings.selectExpr("batch_id", "unit", "time", f"map({by_name}) AS _v")
     found = values.join(found, ["batch_id", "unit", "time"])
     write_table(found.select("batch_id", "unit", "time", "sensor", F.col("_v")[F.col("sensor")].alias("value"), "score"), f"{out}/anomalies")
     return spark.read.parquet(f"{out}/anomalies")
