@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage_table(edges.filter("a <> b").distinct(), "edges")
     before = None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum("b"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("b") % (1 << 31)), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
         if state == before:
             break
         before = state

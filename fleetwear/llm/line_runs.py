@@ -14,7 +14,7 @@ maximal repeated run is covered by such prefixes from both ends, so the union of
 copies is exactly the set of lines in later copies of maximal runs. The doubling stops at
 ``min_words`` lines, however long the copied runs are.
 
-Words of a line are counted by its blanks. Defined results for odd rows: lines without words belong to no run and stay; a null or empty
+Defined results for odd rows: lines without words belong to no run and stay; a null or empty
 text has no runs; rows with equal ``doc_id`` and text share one verdict (they are one
 document); a run may overlap its own copy, so a line repeated many times keeps its start.
 Other columns pass through unchanged, whatever their names.
@@ -34,17 +34,11 @@ DOC = ["doc_id", "text_hash"]
 STRETCH = [*DOC, "stretch"]
 
 
-def _line_words(line: Column) -> Column:
-    """Words of a line, counted by its blanks; 0 for a line of white space."""
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.when(line.rlike(r"[^\x20\x09-\x0D]"), blanks + 1).otherwise(0).cast("long")
-
-
 def line_sequence(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, at, line, words``: the lines that hold words, once per document."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(filled("text"), "\n", -1)))
     return (
-        lines.select(*DOC, F.col("pos").alias("at"), F.xxhash64("col").alias("line"), _line_words(F.col("col")).alias("words"))
+        lines.select(*DOC, F.col("pos").alias("at"), F.xxhash64("col").alias("line"), word_count(F.col("col")).alias("words"))
         .filter("words > 0")
         .repartition(*DOC)
         .distinct()

@@ -11,11 +11,12 @@ Two documents are linked when their sets of five-word shingles have a Jaccard si
    comparison per member, however large the bucket, and links nearly all that belong together.
 4. Only buckets that still hold several components are searched for further links: members of
    different components are compared by signature and, when that allows a link, by their sets.
-   No link is given up; tasks return confirmed links only, never candidate pairs.
+   Tasks return confirmed links only, never candidate pairs.
 
 Defined results for odd rows: a text without words, empty or null has no shingles and is linked
 with nothing; repeated rows are linked with each other; a document without ``doc_id`` is not
-compared and is kept. Other columns pass through ``drop_near_duplicates`` unchanged.
+compared. ``drop_near_duplicates`` also compares those and keeps one of several equal rows; other
+columns pass through it unchanged.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ from fleetwear.session import stage_table
 SIMILARITY_PERCENT = 75
 BAND_ROWS = 4
 BANDS = 32
-# Signatures that agree less than this cannot belong to a link (4 standard deviations).
-MIN_AGREEMENT = 0.6
+# Signatures of linked documents agree less than this with a chance below 1 in a billion.
+MIN_AGREEMENT = 0.5
 # Members of a bucket that one task compares with each other.
 BLOCK_MEMBERS = 2048
 
@@ -208,10 +209,22 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component, all columns unchanged."""
-    dropped = near_duplicate_components(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_dropped"))
-    return join_small(rows, dropped, "_dropped", "left_anti").select("row.*")
+    """One document of each component, that with the smallest ``doc_id``; all columns unchanged.
+
+    Rows without an id go by a hash of their text, above the usual ids.
+    """
+    stand_in = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"), "text")
+    dropped = near_duplicate_components(named).filter(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("_id"))
+    rows = join_small(rows, dropped, "_id", "left_anti").withColumn("_text", F.xxhash64("row.text"))
+
+    worded = named.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).groupBy(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    repeated = stage_table(worded.agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n"), "repeated-rows")
+    if repeated.isEmpty():
+        return rows.select("row.*")
+    once = join_small(rows, repeated, ["_id", "_text"], "left_semi").groupBy("_id", "_text").agg(F.first("row").alias("row"))
+    return join_small(rows, repeated, ["_id", "_text"], "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def near_deduplication(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,8 @@ def host_verdicts(failures: DataFrame, rules: QualityRules = QualityRules()) ->
     """``host, host_failure_rate, host_rejected`` from rows of ``host, failed``.
 
     The beta prior is fitted by moments: its mean is the mean failure rate of hosts, its
-    weight follows from how much the rates differ between hosts.
+    weight follows from how much the rates differ between hosts beyond what chance brings to hosts
+    of their size.
     """
     hosts = (
         failures.filter(F.col("host").isNotNull())
@@ -123,9 +124,9 @@ def host_verdicts(failures: DataFrame, rules: QualityRules = QualityRules()) ->
         .agg(F.count(F.lit(1)).alias("_n"), F.count_if("failed").alias("_failed"))
         .withColumn("_rate", F.col("_failed") / F.col("_n"))
     )
-    moments = hosts.agg(F.avg("_rate"), F.var_samp("_rate")).first()
+    moments = hosts.agg(F.avg("_rate"), F.var_samp("_rate"), F.avg(1 / F.col("_n"))).first()
     mean = min(max(moments[0] or 0.0, 1e-6), 1 - 1e-6)
-    spread = moments[1] or 0.0
+    spread = (moments[1] or 0.0) - mean * (1 - mean) * (moments[2] or 0.0)
     weight = mean * (1 - mean) / spread - 1 if spread > 0 else rules.max_prior_weight
     weight = min(max(weight, rules.min_prior_weight), rules.max_prior_weight)
     rate = (F.col("_failed") + mean * weight) / (F.col("_n") + weight)

@@ -124,7 +124,7 @@ MORE_RULES = (
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     SecretRule("map_key", r"AIza[A-Za-z0-9_-]+", min_length=39),
     SecretRule("payment_key", r"[rs]k_live_[A-Za-z0-9]+", min_length=24),
-    SecretRule("url_login", r"[A-Za-z][A-Za-z0-9+.-]*://[^/\s:@]+:[^/\s:@]+@"),
+    SecretRule("url_login", r"[A-Za-z][A-Za-z0-9+.-]{0,31}://[^/\s:@]+:[^/\s:@]+@"),
 )
 
 

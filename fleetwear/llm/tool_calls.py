@@ -64,9 +64,11 @@ def chain_depths(calls: DataFrame) -> DataFrame:
 
 def argument_problems(arguments: Column, parameters: Column) -> Column:
     """Problems of parsed arguments: missing or badly typed parameters, by name."""
+    # Names are keys of a map and not parts of a path, so they may hold any characters.
+    values = F.try_variant_get(arguments, "$", "map<string,variant>")
 
     def wrong(p: Column) -> Column:
-        kind = F.schema_of_variant(F.try_variant_get(arguments, F.concat(F.lit("$."), p["name"]), "variant"))
+        kind = F.schema_of_variant(values[p["name"]])
         accepted = F.lit(False)
         for name, pattern in ACCEPTED.items():
             accepted = accepted | ((p["type"] == name) & kind.rlike(f"^({pattern})$"))

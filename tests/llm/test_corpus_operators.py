@@ -82,6 +82,18 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert link_tool_calls(calls.limit(0), results, tools).count() == 0
 
 
+def test_parameter_names_may_hold_any_signs(spark):
+    # Made-up call of a tool whose parameters have signs that paths use.
+    calls = spark.createDataFrame(
+        [("v", "a", 1, "f", '{"tags[]": [1], "a.b": "x", "it\'s": 1.0}', None)],
+        "conv_id string, call_id string, turn int, name string, arguments string, after string",
+    )
+    results = spark.createDataFrame([("v", "a", 2, "r")], "conv_id string, call_id string, turn int, content string")
+    parameters = [("tags[]", "array", True), ("a.b", "string", True), ("it's", "number", True), ("c", "string", True)]
+    tools = spark.createDataFrame([("f", parameters)], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    assert link_tool_calls(calls, results, tools).first()["problems"] == ["argument:c"]
+
+
 def one_edit(term: str, letters: str) -> set[str]:
     """Every spelling of a term with one edit."""
     out = {term[:i] + term[i + 1 :] for i in range(len(term))}

@@ -30,6 +30,10 @@ def test_matches_brute_force(spark):
         (5, "\n".join([a, b, c, d])),
         (6, "\n".join([d, "x", d])),
         (7, ""),
+        # Few words between many blanks, and many words between tabs.
+        (8, " " * 60 + "return x\nown line"),
+        (9, " " * 60 + "return x\n" + "\t".join("abcdefg")),
+        (10, "first\n" + "\t".join("abcdefg")),
     ]
     for min_words in (4, 6):
         rows = remove_later_copies(spark.createDataFrame(docs, "doc_id long, text string"), min_words).collect()

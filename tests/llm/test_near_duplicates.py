@@ -39,8 +39,17 @@ def test_matches_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_large_ids(spark):
+    # Ids near the highest number, as hashes give them.
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(2**63 - 1 - i, f"{text} x{i}") for i in range(6)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicate_components(docs).collect()} == {2**63 - 6}
+
+
 def test_odd_rows(spark):
     rows = [(5, "same text here", 1), (5, "same text here", 1), (None, "same text here", 2), (7, "same text here", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept long")
-    assert sorted(r["kept"] for r in drop_near_duplicates(docs).collect()) == [1, 1, 2]
+    assert [r["kept"] for r in drop_near_duplicates(docs).collect()] == [1]
+    wordless = spark.createDataFrame([(None, None, 1), (None, None, 1), (3, " ", 2), (3, " ", 2)], docs.schema)
+    assert drop_near_duplicates(wordless).count() == 4
     assert near_duplicate_components(docs.limit(0)).count() == 0

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import time
 
+import pytest
 import sentencepiece
 
+from fleetwear.llm import fingerprints
 from fleetwear.llm.fingerprints import compare_with_edits
 from fleetwear.llm.quality import judge_documents, keep_good_documents
-from fleetwear.llm.secrets import find_secrets, required_texts
+from fleetwear.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, required_texts, search_texts
 from fleetwear.llm.subwords import encode_documents, load_pieces, merge_unit
 
 TEXTS = ["a b c d e f a b c d e x", "one\ntwo\none\n\n", "", None, "$ a|b # é 漢字 " * 9, "plain words only here " * 2, "w " * 30]
@@ -60,6 +64,42 @@ def test_secrets(spark):
     assert required_texts(r"x[0-9]+") == [] and frozenset({"token", "secret"}) in required_texts(r"(token|secret)[0-9]+")
 
 
+def test_long_runs_of_letters_are_searched_quickly(spark):
+    # Made-up login in an address after a million letters.
+    text = "x" * 1_000_000 + " ftp://me:secretword@host/ " + "y" * 1_000_000
+    started = time.monotonic()
+    assert search_texts([text], (*BASE_RULES, *MORE_RULES))[0][0][0] == 1_000_001
+    assert time.monotonic() - started < 20
+
+
+def plain_fingerprint(text: str) -> tuple:
+    """Sums that equal multisets of lines share: here simply the sorted lines."""
+    return tuple(sorted(line for line in text.split("\n") if line))
+
+
+def test_fingerprints_match_plain_edits(spark):
+    """Every row's edit, digest and equality of fingerprints, over borders of ranges and repeated rows."""
+    rng = random.Random(2)
+    line = lambda: " ".join(rng.choices("abcdefgh", k=rng.randint(0, 6)))
+    docs = [(rng.choice([i, i * 1000]), "\n".join(line() for _ in range(rng.randint(0, 5)))) for i in range(40)]
+    docs = list(dict(docs).items())
+    frame = spark.createDataFrame([*docs, docs[3], docs[3]], "doc_id long, text string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fingerprints, "RANGE_DOCS", 7)
+        rows = compare_with_edits(frame).collect()
+    assert len(rows) == len(docs) + 2
+    order = sorted(docs)
+    texts, prints = dict(docs), {}
+    for r in rows:
+        text, at = texts[r["doc_id"]], [d for d, _ in order].index(r["doc_id"])
+        following, quarter = order[(at + 1) % len(order)][1], len(text) // 4
+        edited = text[: len(text) - quarter] + following[:quarter]
+        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and r["n_chars"] == len(text)
+        for t, name in ((text, "fingerprint"), (edited, "edited_fingerprint")):
+            assert prints.setdefault(plain_fingerprint(t), r[name]) == r[name]
+    assert len(set(prints.values())) == len(prints)
+
+
 def test_fingerprints(spark):
     a, b = "one two three\nfour five six seven", "four five six seven\none two three"
     docs = spark.createDataFrame([(1, a), (2, b), (3, a), (4, None)], "doc_id long, text string")
