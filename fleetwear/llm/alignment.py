@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwear.llm.cached_tokenizer import CachedTokenizer, vocabulary_file
+from fleetwear.llm.cached_tokenizer import shared_tokenizer, vocabulary_file
 from fleetwear.llm.texts import filled, read_table
 from fleetwear.operators.joins import join_small
 from fleetwear.session import stage_table
@@ -56,7 +56,7 @@ class Tokenizers:
     """Both tokenizers, with the bytes of each of their tokens."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        self.first = CachedTokenizer(byte_vocabulary, keeps_blanks=True, plain_specials=True)
+        self.first = shared_tokenizer(byte_vocabulary, keeps_blanks=True, plain_specials=True)
         self.second = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         alphabet = byte_level_alphabet()
         entries = self.first.tokenizer.get_vocab(with_added_tokens=False)

@@ -2,25 +2,28 @@
 
 Both kinds of BPE vocabularies used here never join characters across the border between a word
 and the white space after it. So a text's ids are those of its words in a row, and each task asks
-the tokenizer only for words that it has not met yet.
+the tokenizer only for words that are not known yet.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Words that a task remembers before it starts afresh.
-MAX_WORDS = 1 << 19
+# Words that are remembered; further ones are encoded for each block of texts.
+MAX_WORDS = 1 << 20
 # Longer words are encoded each time.
 MAX_KEPT_CHARS = 200
 # Texts whose new words are encoded in one call.
 TEXTS_PER_CALL = 256
 # White space other than the blanks at which texts are cut; tokenizers disagree on some of it.
 _UNUSUAL_BLANK = re.compile(r"[^\S \t\n\r]")
+# Signs that Python takes for white space and tokenizers do not.
+_SEPARATOR = re.compile(r"[\x1c-\x1f]")
 
 
 def vocabulary_file(name: str) -> str:
@@ -44,25 +47,47 @@ class CachedTokenizer:
         self.cut = re.compile(rf"{blank}*[^ \t\n\r]+|{blank}+" if keeps_blanks else r"[^ \t\n\r]+").findall
         self.known: dict[str, bytes] = {}
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """Shorter or folded words whose ids make up those of the word."""
+        body = word[:-1]
+        if word[-1] in ".,;:!?" and body.isascii() and body.lstrip(" ").isalpha():
+            return self._fold(body), word[-1]
+        return (self._fold(word),)
+
+    def _fold(self, word: str) -> str:
+        # The vocabulary without blanks has lower-case tokens only.
+        return word.lower() if not self.keeps_blanks and word.isascii() and word.isalpha() else word
+
     def _learn(self, words: set[str]) -> list[str]:
-        """Encode new words; returns those that are too long to keep."""
-        new = list(words - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [w for w in new if len(w) > MAX_KEPT_CHARS]
+        """Encode new words; returns those that are not kept for later texts."""
+        new = {word: self._parts(word) for word in words - self.known.keys()}
+        unknown = list(set().union(*new.values()) - self.known.keys())
+        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        for word, parts in new.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        if len(self.known) > MAX_WORDS:
+            return list(set(new).union(unknown))
+        return [w for w in set(new).union(unknown) if len(w) > MAX_KEPT_CHARS]
 
     def _words(self, text: str) -> list[str]:
-        return [text] if self.keeps_blanks and _UNUSUAL_BLANK.search(text) else self.cut(text)
+        if self.keeps_blanks:
+            return [text] if _UNUSUAL_BLANK.search(text) else self.cut(text)
+        return self.cut(text) if _SEPARATOR.search(text) else text.split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text as unsigned 32-bit numbers."""
         found = []
         for at in range(0, len(texts), TEXTS_PER_CALL):
-            if len(self.known) > MAX_WORDS:
-                self.known = {}
             cut = [self._words(t) for t in texts[at : at + TEXTS_PER_CALL]]
-            long = self._learn(set().union(*cut))
+            passing = self._learn(set().union(*cut))
             found += [b"".join(map(self.known.__getitem__, words)) for words in cut]
-            for word in long:
+            for word in passing:
                 del self.known[word]
         return found
+
+
+@cache
+def shared_tokenizer(path: str, keeps_blanks: bool, plain_specials: bool = False) -> CachedTokenizer:
+    """A tokenizer that the tasks of one Python worker use in turn, so that they share known words."""
+    return CachedTokenizer(path, keeps_blanks, plain_specials)

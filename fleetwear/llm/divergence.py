@@ -37,7 +37,7 @@ TOP_TERMS = 50
 SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
 # Distinct terms that a task counts before it hands its counts on.
-MAX_TASK_TERMS = 400_000
+MAX_TASK_TERMS = 700_000
 # Sources and terms in a block of the cube.
 SOURCES_PER_BLOCK = 64
 TERMS_PER_BLOCK = 8192
@@ -50,8 +50,12 @@ def count_terms(docs: DataFrame) -> DataFrame:
     """``lang, source, term, n, docs``: occurrences of each term and documents that hold it."""
 
     def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> pd.DataFrame:
-        found = [(*g, t.decode(), n, held[t]) for g, (all_, held) in counts.items() for t, n in all_.items()]
-        return pd.DataFrame(found, columns=[*GROUP, "term", "n", "docs"])
+        columns: list[list] = [[] for _ in range(5)]
+        for (lang, source), (all_, held) in counts.items():
+            terms = b" ".join(all_).decode().split(" ") if all_ else []
+            for column, part in zip(columns, ([lang] * len(terms), [source] * len(terms), terms, all_.values(), map(held.__getitem__, all_))):
+                column.extend(part)
+        return pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in zip([*GROUP, "term", "n", "docs"], columns)})
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
@@ -114,7 +118,7 @@ def compare_cell(cell: pd.DataFrame) -> pd.DataFrame:
         base = np.abs(absent[others] - absent[i])
         total = np.abs(shares[others] - shares[i]).sum(axis=1) + base * (everywhere - len(terms))
         rows += [(cell["lang"].iloc[0], str(names[i]), str(names[j]), int(v)) for j, v in zip(others, total)]
-    return pd.DataFrame(rows, columns=[*GROUP, "item", "value"]).astype({"value": "int64"})
+    return pd.DataFrame(rows, columns=[*GROUP, "item", "value"], dtype=object)
 
 
 def source_pairs(groups: DataFrame, counts: DataFrame) -> DataFrame:

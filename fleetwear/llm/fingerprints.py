@@ -17,17 +17,21 @@ own result. Other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwear.llm.texts import filled, read_table, words_of
-from fleetwear.operators.ranking import ranked
+from fleetwear.operators.joins import join_small
 from fleetwear.session import stage_table
 
 EXACT_LANES = 4
+EXACT_MODULUS = 1 << 60
 SKETCH_LANES = 64
 SKETCH_MODULUS = 1 << 32
 SKETCH_DIGITS = 8
+# Documents that are put in order within one task, and bins of ids from which their ranges are formed.
+RANGE_DOCS = 4096
+ID_BINS = 1 << 16
 # Each bigint sum counts two bits of the hashes, 32 bits apart.
 _PAIR_MASK = (1 << 32) + 1
 _LOW_HALF = (1 << 32) - 1
@@ -101,44 +105,61 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).otherwise(cosine)
 
 
+def id_ranges(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """``_bin, range`` of a table that cuts the ids into ranges of few documents, and the bin of a row.
+
+    Bins have equal widths and grow with the ids; neighbouring bins form a range until they hold
+    ``RANGE_DOCS`` documents. Only ids are read, and there are at most ``ID_BINS`` bins.
+    """
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    width = float((high or 0) - (low or 0)) or 1.0
+    share = (F.col("doc_id").cast("double") - float(low or 0)) / width
+    place = F.coalesce(F.floor(share * (ID_BINS - 1)).cast("int"), F.lit(-1))
+    counts = docs.groupBy(place.alias("_bin")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_bin")) - F.col("_n")
+    full = counts.withColumn("_full", F.floor(before / RANGE_DOCS))
+    return full.select("_bin", (F.dense_rank().over(Window.orderBy("_full")) - 1).alias("range")), place
+
+
 def edit_with_next(docs: DataFrame) -> DataFrame:
-    """``doc_id, next_id, text, edited``: the last quarter replaced by the next document's start.
+    """``range, row, doc_id, next_id, text, edited``: the last quarter replaced by the next document's start.
 
-    The next document has the next higher ``doc_id``; after the last comes the first. Ids are
-    ranked without their texts, and only the starts that are needed are sent to the document
-    before.
+    The next document has the next higher ``doc_id``; after the last comes the first. Of rows with
+    one id the smallest text counts as the next one. Texts are moved once, so that each range of ids
+    lies together in order; only the first document of each range is also sent to the range before.
     """
-    lengths = docs.groupBy("doc_id").agg(F.max(F.floor(F.length(filled("text")) / 4)).alias("quarter"))
-    order = ranked(lengths, [], [F.col("doc_id").asc_nulls_first()], "place")
-    order = stage_table(order.select("doc_id", "quarter", "place"), "document-order")
-    total = order.count()
-    following = order.select(F.col("doc_id").alias("next_id"), F.col("place").alias("_next"))
-    links = stage_table(
-        order.withColumn("_next", F.col("place") % F.lit(total) + 1).join(following, "_next").drop("_next", "place"),
-        "next-documents",
+    ranges, place = id_ranges(docs)
+    ranges = stage_table(ranges, "id-ranges")
+    rows = join_small(docs.select("doc_id", filled("text").alias("text"), place.alias("_bin")), ranges, "_bin").drop("_bin")
+    firsts = join_small(docs.select("doc_id", place.alias("_bin")), ranges, "_bin").groupBy("range").agg(
+        F.min(F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id")).alias("_first")
     )
-    wanted = links.select(F.col("doc_id").alias("before"), F.col("next_id").alias("wanted"), "quarter")
-    sources = docs.select(F.col("doc_id").alias("wanted"), filled("text").alias("_text"))
-    starts = _join_ids(sources, wanted, "wanted").select(
-        F.col("before").alias("doc_id"),
-        F.col("wanted").alias("next_id"),
-        F.substring(F.col("_text"), F.lit(1), F.col("quarter").cast("int")).alias("start"),
-    )
-    # A repeated id may offer several starts; the smallest counts.
-    starts = starts.groupBy("doc_id", "next_id").agg(F.min("start").alias("start"))
-    text = filled("text")
-    kept = F.length(text) - F.floor(F.length(text) / 4)
-    start = F.substring(F.col("start"), F.lit(1), F.floor(F.length(text) / 4).cast("int"))
-    edited = F.concat(F.substring(text, F.lit(1), kept.cast("int")), start)
-    return _join_ids(docs.select("doc_id", "text"), starts, "doc_id").select(
-        "doc_id", "next_id", text.alias("text"), edited.alias("edited")
+    firsts = firsts.select("range", F.col("_first.doc_id").alias("first_id"))
+    first_rows = _join_ids(docs.select("doc_id", filled("text").alias("_text")), stage_table(firsts, "range-starts"), "first_id", "doc_id")
+    count = ranges.agg(F.max("range")).first()[0]
+    before = F.pmod(F.col("range") - 1, F.lit((count or 0) + 1))
+    first_rows = first_rows.groupBy(before.alias("range"), F.col("doc_id").alias("first_id")).agg(F.min("_text").alias("first_text"))
+
+    down = Window.partitionBy("range").orderBy(F.desc("doc_id"), F.desc("text"))
+    above = F.lag(F.struct("doc_id", "text")).over(down)
+    rows = rows.withColumn("row", F.row_number().over(down)).withColumn("_above", above)
+    changed = F.when(~F.col("_above.doc_id").eqNullSafe(F.col("doc_id")), F.col("_above"))
+    rows = rows.withColumn("_next", F.last(changed, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = join_small(rows.drop("_above"), first_rows, "range", "left")
+    inside = F.col("_next").isNotNull()
+    start = F.when(inside, F.col("_next.text")).otherwise(F.col("first_text"))
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    kept = F.substring(F.col("text"), F.lit(1), F.length("text") - quarter)
+    return rows.select(
+        "range", "row", "doc_id", F.when(inside, F.col("_next.doc_id")).otherwise(F.col("first_id")).alias("next_id"),
+        "text", F.concat(kept, F.substring(start, F.lit(1), quarter)).alias("edited"), kept.alias("kept"),
     )
 
 
-def _join_ids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join on ``key`` in which null equals null."""
-    right = right.withColumnRenamed(key, "_key")
-    return left.join(right, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+def _join_ids(left: DataFrame, right: DataFrame, key: str, own: str | None = None) -> DataFrame:
+    """Inner join of ``own`` (by default ``key``) with ``key`` of the other side; null equals null."""
+    right = stage_table(right.withColumnRenamed(key, "_key"), "keys")
+    return left.join(right, F.col(own or key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 # A SHA-256 travels as numbers of 13 (the last: 12) hexadecimal digits: texts as grouping keys
@@ -153,23 +174,30 @@ def _digest_parts(digest: Column) -> list[Column]:
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of its edited text, and their likenesses."""
-    edited = edit_with_next(docs).select(
-        "doc_id",
-        "next_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.xxhash64("text").alias("text_hash"),
+    """Fingerprints of every text and of its edited text, and their likenesses.
+
+    The lines before the edit are hashed once. The text's fingerprint adds its own last lines to
+    theirs, that of the edited text the lines which replace them.
+    """
+    edits = edit_with_next(docs)
+    shared = F.length("kept") - F.length(F.substring_index("kept", "\n", -1))
+    rest = lambda c: F.substring(F.col(c), shared + 1, F.length(c))
+    parts = (("shared", F.substring(F.col("text"), F.lit(1), shared)), ("old", rest("text")), ("new", rest("edited")))
+    pieces = edits.select(
+        "range", "row", "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
         *_digest_parts(F.sha2("edited", 256)),
-        F.explode(
-            F.array(*[F.struct(F.lit(e).alias("is_edited"), F.col(t).alias("text")) for e, t in ((0, "text"), (1, "edited"))])
-        ).alias("version"),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("part"), c.alias("piece")) for i, (_, c) in enumerate(parts)])),
     )
-    keys = ["doc_id", "next_id", "n_chars", "text_hash", *DIGEST_PARTS, "is_edited"]
-    prints = fingerprint_texts(edited.select("*", "version.*"), keys, "text")
-    both = prints.groupBy(*keys[:-1]).agg(
-        *[F.max(F.when(F.col("is_edited") == e, F.struct("exact", "sketch"))).alias(n) for e, n in ((0, "own"), (1, "new"))]
+    # The range leads the keys: its rows lie together already, so nothing is moved.
+    keys = ["range", "row", "doc_id", "next_id", "n_chars", *DIGEST_PARTS]
+    prints = fingerprint_texts(pieces, [*keys, "part"], "piece")
+    lanes = F.struct("exact", "sketch")
+    found = prints.groupBy(*keys).agg(*[F.max(F.when(F.col("part") == i, lanes)).alias(name) for i, (name, _) in enumerate(parts)])
+    total = lambda name: F.struct(
+        combine(F.col("shared.exact"), F.col(f"{name}.exact"), EXACT_MODULUS).alias("exact"),
+        combine(F.col("shared.sketch"), F.col(f"{name}.sketch"), SKETCH_MODULUS).alias("sketch"),
     )
-    both = stage_table(both, "fingerprints")
+    both = stage_table(found.select(*keys[2:], total("old").alias("own"), total("new").alias("new")), "fingerprints")
     following = both.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own.sketch").alias("_following"))
     return _join_ids(both, following, "next_id").select(
         "doc_id",

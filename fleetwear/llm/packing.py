@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwear.llm.cached_tokenizer import CachedTokenizer, vocabulary_file
+from fleetwear.llm.cached_tokenizer import shared_tokenizer, vocabulary_file
 from fleetwear.llm.texts import filled, read_table
 
 GROUP_TOKENS = 1 << 21
@@ -90,7 +90,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, rules: PackingRules = Packi
         return pd.DataFrame(rows, columns=columns), first + 1 + max(p[3] for p in pieces)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = CachedTokenizer(vocabulary, keeps_blanks=False)
+        tokenizer = shared_tokenizer(vocabulary, keeps_blanks=False)
         waiting, tokens, sequence = [], 0, TaskContext.get().partitionId() << 36
         for batch in batches:
             names = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
