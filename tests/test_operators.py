@@ -275,11 +275,11 @@ def test_join_small_falls_back_beyond_the_bound(spark):
     plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         joined = join_small(big, small, ["k"])
         assert "BroadcastHashJoin" in plan(joined)
         rows = sorted(tuple(r) for r in joined.collect())
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
-        joined = join_small(big, small, ["k"])
+        joined = join_small(big, small, ["k"], max_bytes=100)
         assert "BroadcastHashJoin" not in plan(joined)
         assert sorted(tuple(r) for r in joined.collect()) == rows
     finally:
