@@ -1,11 +1,14 @@
-"""Connected components of a graph by alternating large-star and small-star steps."""
+"""Connected components of a graph by alternating large-star and small-star steps.
+
+The joins are left to adaptive execution: it broadcasts the smallest neighbours while they are few,
+and later splits the rows of nodes with very many neighbours over several tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwear.operators.joins import join_small
 from fleetwear.session import stage_table
 
 
@@ -17,7 +20,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest neighbour."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    moved = join_small(both.filter("b > a"), _smallest_neighbours(both), "a")
+    moved = both.filter("b > a").join(_smallest_neighbours(both), "a")
     return moved.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
@@ -25,7 +28,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node's smaller neighbours, and the node, to the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     lows = _smallest_neighbours(down)
-    moved = join_small(down, lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = down.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lows.select("a", F.col("low").alias("b"))).filter("a <> b").distinct()
 
 
