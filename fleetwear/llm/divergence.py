@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,30 +49,33 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 3
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """``lang, source, term, n, docs``: occurrences of each term and documents that hold it."""
+    columns = [*GROUP, "term", "n", "docs"]
 
-    def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> pd.DataFrame:
-        columns: list[list] = [[] for _ in range(5)]
+    def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> pa.Table:
+        parts = []
         for (lang, source), (all_, held) in counts.items():
-            terms = b" ".join(all_).decode().split(" ") if all_ else []
-            for column, part in zip(columns, ([lang] * len(terms), [source] * len(terms), terms, all_.values(), map(held.__getitem__, all_))):
-                column.extend(part)
-        return pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in zip([*GROUP, "term", "n", "docs"], columns)})
+            numbers = [np.fromiter(n, np.int64, len(all_)) for n in (all_.values(), map(held.__getitem__, all_))]
+            group = [pa.repeat(pa.scalar(name, pa.string()), len(all_)) for name in (lang, source)]
+            parts.append(pa.table([*group, pa.array(list(all_), pa.binary()).cast(pa.string()), *numbers], names=columns))
+        return pa.concat_tables(parts).combine_chunks()
 
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                terms = text.encode("utf-8").translate(_FOLD).split()
+            texts = batch.column("text").cast(pa.binary())
+            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts.to_pylist()):
+                terms = text.translate(_FOLD).split()
                 all_, held = counts.setdefault((lang, source), (Counter(), Counter()))
                 all_.update(terms)
                 held.update(set(terms))
             if sum(len(a) for a, _ in counts.values()) > MAX_TASK_TERMS:
-                yield rows(counts)
+                yield from rows(counts).to_batches()
                 counts = {}
-        yield rows(counts)
+        if counts:
+            yield from rows(counts).to_batches()
 
     source = docs.select(*[filled(c).alias(c) for c in (*GROUP, "text")])
-    found = source.mapInPandas(work, "lang string, source string, term string, n long, docs long")
+    found = source.mapInArrow(work, "lang string, source string, term string, n long, docs long")
     return found.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
