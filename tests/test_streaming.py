@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetwear.operators.cleaning import clean_histories
-from fleetwear.plans import curation, scoring
+from fleetwear.plans import curation, intake, scoring
 from fleetwear.streaming import ingest, scoring as stream_scoring
 
 
@@ -59,5 +59,5 @@ def test_scoring_stream_restarts_without_loss(spark, sf001):
         spark.read.parquet(p).drop("_k").write.mode("append").parquet(source)
     q = stream_scoring.start_scoring(spark, source, bundle, f"{run}/out", f"{run}/ckpt", files_per_trigger=1)
     q.awaitTermination()
-    expected = scoring.score_lines(lines, batches, bundle)
+    expected = scoring.score_readings(intake.clean_service_readings(spark, sf001), bundle)
     assert same_rows(stream_scoring.read_stream_predictions(spark, f"{run}/out", batches), expected)
