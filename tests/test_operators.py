@@ -284,3 +284,9 @@ def test_join_small_falls_back_beyond_the_bound(spark):
         assert sorted(tuple(r) for r in joined.collect()) == rows
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_forest_layout_grows_slowly():
+    from fleetwear.operators.forest import layout_partitions
+
+    assert [layout_partitions(n) for n in (0, 5_000, 45_000, 450_000, 4_500_000, 27_000_000)] == [1, 1, 9, 12, 12, 27]
