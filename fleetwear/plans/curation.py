@@ -102,9 +102,14 @@ def run_merge(spark: SparkSession, input_folder: str, store: str, slice_days: in
     new = F.col("found") - F.coalesce("merged", F.lit(0))
     open_slices = found.join(merged, "arrival", "left").select("arrival", new.alias("new")).filter("new > 0")
     open_slices = sorted(tuple(r) for r in open_slices.collect())[:max_slices]
+    if not open_slices:
+        return curated(spark, store)
+    # Dealt out by slice once, the histories are not read again for every slice.
+    dealt = new_run_dir(spark, "arrivals")
+    numbers = [number for number, _ in open_slices]
+    raw.withColumn("_arrival", arrival).filter(F.col("_arrival").isin(numbers)).write.partitionBy("_arrival").parquet(dealt)
     for slice_id, (number, count) in enumerate(open_slices, last_slice(ledger) + 1):
-        low, high = (F.timestamp_micros(F.lit(origin + n * width)) for n in (number, number + 1))
-        rows = raw.filter((F.col("logged_at") >= low) & (F.col("logged_at") < high))
+        rows = spark.read.schema(raw.schema).parquet(f"{dealt}/_arrival={number}")
         merge_rows(spark, store, normalize_history(rows), count, slice_id, (number, origin, width))
     return curated(spark, store)
 
