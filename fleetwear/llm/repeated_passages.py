@@ -24,11 +24,10 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwear.llm.texts import filled, read_table
-from fleetwear.operators.joins import join_small
 
 MIN_PASSAGE_WORDS = 20
 _NOT_WORD = re.compile(r"[\W_]+")
@@ -93,12 +92,11 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataF
     Overlapping windows are joined to one span.
     """
     found = window_digests(docs, min_words)
-    place = F.struct("doc_id", "text_hash", "start", "end")
-    firsts = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = firsts.filter("first < last").select("digest", "first")
+    # The windows are moved once, and each then sees where its digest occurs first.
+    first = F.min(F.struct("doc_id", "text_hash", "start", "end")).over(Window.partitionBy("digest"))
     # In the text of the first occurrence, a copy begins after its end.
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    later = join_small(found, repeated, "digest").filter(~same_text | (F.col("start") >= F.col("first.end")))
+    later = found.withColumn("first", first).filter(~same_text | (F.col("start") >= F.col("first.end")))
     copies = later.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_all"))
     # Sorted windows also have ascending ends, so a span begins where the window before has ended.
     begins = F.filter("_all", lambda x, i: (i == 0) | (x["start"] > F.get("_all", i - 1)["end"]))

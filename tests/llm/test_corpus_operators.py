@@ -7,7 +7,7 @@ import random
 
 import corpus_pipeline
 from fleetwear.llm.mixing import Mix, mix_documents, repeat_to_mix, share_budget
-from fleetwear.llm.repeated_passages import remove_repeated_passages
+from fleetwear.llm.repeated_passages import remove_repeated_passages, repeated_spans
 from fleetwear.llm.tool_calls import link_tool_calls
 from fleetwear.llm.toxicity import FuzzyTrie, fit_toxicity, score_toxicity
 
@@ -43,6 +43,20 @@ def test_later_passages_go_with_their_offsets(spark):
     assert found[3] == (None, []) and found[None] == ("short\nshort", [])
 
 
+def test_passages_are_cut_and_moved_once(spark):
+    passage = " ".join(f"word{i}" for i in range(25))
+    docs = spark.createDataFrame([(i, passage) for i in range(4)], "doc_id bigint, text string")
+    spark.sparkContext.setJobGroup("passages", "")
+    spans = repeated_spans(docs)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # No job cuts the texts beforehand, and the plan cuts them once.
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("passages")
+    assert spans._jdf.queryExecution().sparkPlan().toString().count("MapInPandas") == 1
+    assert sorted((r["doc_id"], tuple(map(tuple, r["removed"]))) for r in spans.collect()) == [
+        (i, ((0, len(passage)),)) for i in (1, 2, 3)
+    ]
+
+
 def test_passages_inside_and_across_lines_are_removed_once(spark):
     """Copies inside a line, wrapped in short lines, and repeats of short sentences in one text."""
     part = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
