@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Words that are remembered; further ones are encoded for each block of texts.
@@ -20,10 +23,14 @@ MAX_WORDS = 1 << 20
 MAX_KEPT_CHARS = 200
 # Texts whose new words are encoded in one call.
 TEXTS_PER_CALL = 256
+# Runs of letters that are encoded together.
+RUNS_PER_TEXT = 1024
+# A run of letters at the start of a word, up to a sign, digit or blank. Vocabularies that drop blanks
+# never join it with what follows, so that the same letters are one word before any sign.
+_RUN = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-@\[-`{-\x7f])"
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # White space other than the blanks at which texts are cut; tokenizers disagree on some of it.
 _UNUSUAL_BLANK = re.compile(r"[^\S \t\n\r]")
-# Signs that Python takes for white space and tokenizers do not.
-_SEPARATOR = re.compile(r"[\x1c-\x1f]")
 
 
 def vocabulary_file(name: str) -> str:
@@ -44,36 +51,51 @@ class CachedTokenizer:
         self.tokenizer.encode_special_tokens = plain_specials
         self.keeps_blanks = keeps_blanks
         blank = r"[ \t\n\r]"
-        self.cut = re.compile(rf"{blank}*[^ \t\n\r]+|{blank}+" if keeps_blanks else r"[^ \t\n\r]+").findall
+        self.cut = re.compile(rf"{blank}*[^ \t\n\r]+|{blank}+" if keeps_blanks else rf"{_RUN}|[^ \t\n\r]+").findall
         self.known: dict[str, bytes] = {}
+        # Which tokens end a word; None for vocabularies that do not mark them.
+        self.closing = None
+        if suffix := self.tokenizer.model.end_of_word_suffix:
+            self.closing = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _parts(self, word: str) -> tuple[str, ...]:
-        """Shorter or folded words whose ids make up those of the word."""
+        """Shorter words whose ids make up those of the word."""
         body = word[:-1]
-        if word[-1] in ".,;:!?" and body.isascii() and body.lstrip(" ").isalpha():
-            return self._fold(body), word[-1]
-        return (self._fold(word),)
-
-    def _fold(self, word: str) -> str:
-        # The vocabulary without blanks has lower-case tokens only.
-        return word.lower() if not self.keeps_blanks and word.isascii() and word.isalpha() else word
+        if self.keeps_blanks and word[-1] in ".,;:!?" and body.isascii() and body.lstrip(" ").isalpha():
+            return body, word[-1]
+        return (word,)
+
+    def _encode_runs(self, runs: list[str]) -> Iterator[bytes]:
+        """The ids of each run of letters, encoded as one text and parted where a token closes a word."""
+        texts = [" ".join(runs[at : at + RUNS_PER_TEXT]) for at in range(0, len(runs), RUNS_PER_TEXT)]
+        for text in texts:
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            raw, start = ids.tobytes(), 0
+            for end in (4 * np.flatnonzero(self.closing[ids]) + 4).tolist():
+                yield raw[start:end]
+                start = end
 
     def _learn(self, words: set[str]) -> list[str]:
         """Encode new words; returns those that are not kept for later texts."""
-        new = {word: self._parts(word) for word in words - self.known.keys()}
-        unknown = list(set().union(*new.values()) - self.known.keys())
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+        # Looked up one by one: a difference of sets would go through all known words each time.
+        new = [word for word in words if word not in self.known]
+        parts = {word: self._parts(word) for word in new} if self.keeps_blanks else {}
+        pieces = chain.from_iterable(parts.values()) if self.keeps_blanks else new
+        unknown = {piece for piece in pieces if piece not in self.known}
+        runs = [] if self.closing is None else list(filter(_LETTERS.fullmatch, unknown))
+        others = list(unknown.difference(runs))
+        self.known.update(zip(runs, self._encode_runs(runs), strict=True))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
-        for word, parts in new.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        for word, cut in parts.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, cut))
         if len(self.known) > MAX_WORDS:
-            return list(set(new).union(unknown))
-        return [w for w in set(new).union(unknown) if len(w) > MAX_KEPT_CHARS]
+            return list(unknown.union(new))
+        return [w for w in unknown.union(new) if len(w) > MAX_KEPT_CHARS]
 
     def _words(self, text: str) -> list[str]:
-        if self.keeps_blanks:
-            return [text] if _UNUSUAL_BLANK.search(text) else self.cut(text)
-        return self.cut(text) if _SEPARATOR.search(text) else text.split()
+        return [text] if self.keeps_blanks and _UNUSUAL_BLANK.search(text) else self.cut(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit numbers."""

@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from fleetwear.llm import alignment, divergence
-from fleetwear.llm.cached_tokenizer import vocabulary_file
+from fleetwear.llm.cached_tokenizer import CachedTokenizer, vocabulary_file
 from fleetwear.llm.packing import PackingRules, pack, pack_documents
 
 # Made-up texts with unusual blanks, special strings, signs of many bytes and runs without blanks.
@@ -141,3 +141,23 @@ def test_audit_matches_plain_counts(spark, blocks, monkeypatch):
     found = divergence.audit_sources(docs, 6, 4).select("lang", "source", "part", "item", "value", "rank").collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == plain_audit(rows, 6, 4)
     assert divergence.audit_sources(docs.limit(0)).count() == 0
+
+
+def test_letters_are_encoded_once_before_any_sign():
+    tokenizer = CachedTokenizer(vocabulary_file("word_bpe_49k.json"), keeps_blanks=False)
+    tokenizer.encode(["wear, wear. wear### wear(s) wear"])
+    assert set(tokenizer.known) == {"wear", ",", ".", "###", "(s)"}
+
+
+def test_cut_texts_have_the_ids_of_whole_texts():
+    # Made-up texts that mix letters, signs, blanks, accents and the strings of special tokens.
+    parts = ["don't", "IT'S", "'s", "é", "e\u0301", "É", "ß", "ÿ", "Σ", "ς", "İ", "µ", "ª", "×", "x", "Ab", "12", "½", "_", "<", "\u0338",
+             "|", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "中文", "👍🏽", ".", "...", "’", "-", " ", " ", "\n", "\t", "\r", "\x0b", "\x0c",
+             "\x1c", "\x85", "\xa0", "\u2003", "\u200d", "\x00", "ǆ", "ﬁ"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    for name, keeps_blanks in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
+        tokenizer = CachedTokenizer(vocabulary_file(name), keeps_blanks)
+        whole = Tokenizer.from_file(vocabulary_file(name)).encode_batch(texts, add_special_tokens=False)
+        for text, ids, expected in zip(texts, tokenizer.encode(texts), whole):
+            assert np.frombuffer(ids, dtype="<u4").tolist() == expected.ids, text
