@@ -34,7 +34,9 @@ from fleetwear.operators.joins import join_small
 from fleetwear.session import stage_table
 
 # Bytes of text whose tokens are aligned at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+# Words whose tokens a worker remembers: fewer than usual, since it also holds a second tokenizer.
+KNOWN_WORDS = 1 << 18
 # A pair of ids as one number: the first tokenizer's id, then this many bits of the second's.
 PAIR_BITS = 15
 DOCUMENT_BITS = 31
@@ -52,11 +54,23 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Spellings:
+    """The bytes of each token of a vocabulary in a row, from which those of many tokens are taken at once."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.array(list(map(len, tokens)), dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.all = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return self.all[_ranges(self.starts[ids], self.lengths[ids])].tobytes()
+
+
 class Tokenizers:
     """Both tokenizers, with the bytes of each of their tokens."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        self.first = shared_tokenizer(byte_vocabulary, keeps_blanks=True, plain_specials=True)
+        self.first = shared_tokenizer(byte_vocabulary, keeps_blanks=True, plain_specials=True, max_words=KNOWN_WORDS)
         self.second = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         alphabet = byte_level_alphabet()
         entries = self.first.tokenizer.get_vocab(with_added_tokens=False)
@@ -70,16 +84,17 @@ class Tokenizers:
         ]
         if len(self.first_bytes) > 1 << (DOCUMENT_BITS - PAIR_BITS) or len(self.second_bytes) > 1 << PAIR_BITS:
             raise ValueError("a vocabulary is too large for the numbers of pairs")
+        self.spellings = Spellings(self.first_bytes), Spellings(self.second_bytes)
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of both tokenizers; none where either does not give the text back."""
         found, none = [], np.empty(0, dtype=np.int64)
         seconds = self.second.encode(texts, num_threads=1)
         for text, first, second in zip(texts, self.first.encode([" " + t for t in texts]), seconds):
-            first, raw = np.frombuffer(first, dtype="<u4").astype(np.int64), b" " + text.encode("utf-8")
-            same = text and raw == b"".join(map(self.first_bytes.__getitem__, first.tolist()))
-            same = same and raw == b"".join(map(self.second_bytes.__getitem__, second))
-            found.append((first, np.array(second, dtype=np.int64)) if same else (none, none))
+            ids = np.frombuffer(first, dtype="<u4").astype(np.int64), np.array(second, dtype=np.int64)
+            raw = b" " + text.encode("utf-8")
+            same = text and all(raw == spelling.text(i) for spelling, i in zip(self.spellings, ids))
+            found.append(ids if same else (none, none))
         return found
 
 
@@ -189,7 +204,7 @@ def aligned_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> D
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizers = Tokenizers(byte_vocabulary, piece_model)
-        lengths = tuple(np.array(list(map(len, t)), dtype=np.int64) for t in (tokenizers.first_bytes, tokenizers.second_bytes))
+        lengths = tuple(spelling.lengths for spelling in tokenizers.spellings)
         groups = GroupTexts(max(len(tokenizers.first_bytes), len(tokenizers.second_bytes)))
         number = TaskContext.get().partitionId() << 36
         for batch in batches:

@@ -43,13 +43,15 @@ class CachedTokenizer:
 
     ``keeps_blanks`` tells whether blanks are part of tokens, as in byte-level vocabularies, or
     dropped. With ``plain_specials`` the strings of special tokens inside texts are ordinary text.
+    ``max_words`` bounds the memory for known words.
     """
 
-    def __init__(self, path: str, keeps_blanks: bool, plain_specials: bool = False):
+    def __init__(self, path: str, keeps_blanks: bool, plain_specials: bool = False, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.keeps_blanks = keeps_blanks
+        self.max_words = max_words
         blank = r"[ \t\n\r]"
         self.cut = re.compile(rf"{blank}*[^ \t\n\r]+|{blank}+" if keeps_blanks else rf"{_RUN}|[^ \t\n\r]+").findall
         self.known: dict[str, bytes] = {}
@@ -90,7 +92,7 @@ class CachedTokenizer:
             self.known[word] = array("I", found.ids).tobytes()
         for word, cut in parts.items():
             self.known[word] = b"".join(map(self.known.__getitem__, cut))
-        if len(self.known) > MAX_WORDS:
+        if len(self.known) > self.max_words:
             return list(unknown.union(new))
         return [w for w in unknown.union(new) if len(w) > MAX_KEPT_CHARS]
 
@@ -110,6 +112,6 @@ class CachedTokenizer:
 
 
 @cache
-def shared_tokenizer(path: str, keeps_blanks: bool, plain_specials: bool = False) -> CachedTokenizer:
+def shared_tokenizer(path: str, keeps_blanks: bool, plain_specials: bool = False, max_words: int = MAX_WORDS) -> CachedTokenizer:
     """A tokenizer that the tasks of one Python worker use in turn, so that they share known words."""
-    return CachedTokenizer(path, keeps_blanks, plain_specials)
+    return CachedTokenizer(path, keeps_blanks, plain_specials, max_words)

@@ -161,3 +161,14 @@ def test_cut_texts_have_the_ids_of_whole_texts():
         whole = Tokenizer.from_file(vocabulary_file(name)).encode_batch(texts, add_special_tokens=False)
         for text, ids, expected in zip(texts, tokenizer.encode(texts), whole):
             assert np.frombuffer(ids, dtype="<u4").tolist() == expected.ids, text
+
+
+def test_few_remembered_words_give_the_same_tokens():
+    texts = [f"engine {i} runs, part{i % 7} wears\tout: {i * i}!" for i in range(600)]
+    path = vocabulary_file("byte_bpe_50k.json")
+    few = CachedTokenizer(path, keeps_blanks=True, max_words=50)
+    assert few.encode(texts) == CachedTokenizer(path, keeps_blanks=True).encode(texts)
+    # Words of one call may pass the bound; later ones are not kept.
+    kept = len(few.known)
+    few.encode([f"other{i} words{i}" for i in range(300)])
+    assert len(few.known) == kept
